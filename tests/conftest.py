@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -58,6 +59,8 @@ def normalize(rows):
     for r in rows:
         vals = []
         for v in (tuple(r) if not isinstance(r, tuple) else r):
+            if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+                v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
             if isinstance(v, float):
                 v = round(v, 9)
             elif isinstance(v, list):
