@@ -8,6 +8,7 @@ fresh temporary folder, because there every task runs on this machine anyway.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
@@ -60,3 +61,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def ship_with_udfs(module_name: str) -> None:
+    """Send ``module_name``'s code with the Python UDFs defined in it.
+
+    The module is pickled by value, so executors run its UDFs even where the
+    package is not installed on their Python path.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
