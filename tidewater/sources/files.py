@@ -30,7 +30,7 @@ def read_lines(
     """
     if isinstance(paths, str):
         paths = [paths]
-    df = spark.read.option("lineSep", "\n").text(list(paths))
+    df = spark.read.text(list(paths), lineSep="\n")
     cols = [strip_one_cr(df["value"]).alias("value")]
     if with_path:
         cols.append(df["_metadata.file_path"].alias("file_path"))
