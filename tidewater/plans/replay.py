@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.jsonlines import REJECTED, VALID, check_json_line
@@ -34,13 +34,23 @@ def read_jsonl_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     a missing file fails the read.
     """
     files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-    files = files.select(F.col("_metadata.file_path").alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
-    last = F.max("pos").over(Window.partitionBy("file_name"))
-    return (
-        lines.withColumn("_last", last)
-        .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return split_file_lines(files)
+
+
+def split_file_lines(files: DataFrame) -> DataFrame:
+    """One row per line of whole-text file rows (``value`` and the file's metadata).
+
+    The empty piece after a final line feed is not a line. Each file is split
+    where it was read, with no shuffle, so the same step serves file streams.
+    """
+    pieces = files.select(
+        F.col("_metadata.file_path").alias("file_name"), F.split("value", "\n", -1).alias("_pieces")
+    )
+    lines = pieces.select(
+        "file_name", F.size("_pieces").alias("_n"), F.posexplode("_pieces").alias("pos", "line")
+    )
+    return lines.where(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == ""))).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
 
 

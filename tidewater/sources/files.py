@@ -62,3 +62,19 @@ def read_csv(
 def read_json(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """JSON Lines files read with a declared schema (no inference pass)."""
     return spark.read.schema(schema).options(**options).json(path)
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Path and options that let a file stream source watch ``path``.
+
+    A stream source watches a folder. A single file is watched through a glob
+    that matches only that file, with its folder as the base path.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        parent = str(jpath.getParent().toString())
+        name = str(jpath.getName())
+        return f"{parent}/{name[:-1]}[{name[-1]}]", {"basePath": parent}
+    return path, {}

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.sources.configs import SourceConfig
+from tidewater.sources.files import stream_location
 
 ENVELOPE_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -84,8 +85,15 @@ def read_archive(spark: SparkSession, archive_path: str, streaming: bool = False
     In streaming mode the repeats are removed by a keyed de-duplication whose
     state holds one key per record; use the broker source for unbounded runs.
     """
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(ENVELOPE_SCHEMA).parquet(archive_path).dropDuplicates(list(RECORD_KEY))
+    return archive_reader(spark, archive_path, streaming).dropDuplicates(list(RECORD_KEY))
+
+
+def archive_reader(spark: SparkSession, archive_path: str, streaming: bool = False) -> DataFrame:
+    """The archive's envelope rows as stored, copies included; a stream watches the folder for new files."""
+    if not streaming:
+        return spark.read.schema(ENVELOPE_SCHEMA).parquet(archive_path)
+    path, options = stream_location(spark, archive_path)
+    return spark.readStream.schema(ENVELOPE_SCHEMA).options(**options).parquet(path)
 
 
 def read_topic(
@@ -108,8 +116,7 @@ def read_topic(
     if archive_path is None:
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**kafka_options(config, max_offsets_per_trigger)).load()
-    reader = spark.readStream if streaming else spark.read
-    raw = reader.schema(ENVELOPE_SCHEMA).parquet(archive_path).where(F.col("topic") == config.topic)
+    raw = archive_reader(spark, archive_path, streaming).where(F.col("topic") == config.topic)
     cond = _offset_filter(config)
     if cond is not None:
         raw = raw.where(cond)
