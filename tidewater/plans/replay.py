@@ -22,7 +22,7 @@ from tidewater.sinks.files import write_partitioned
 from tidewater.sinks.topics import TopicSink, write_topic
 from tidewater.sources.configs import SourceConfig
 from tidewater.sources.tables import read_table
-from tidewater.workspace import fresh_dir
+from tidewater.workspace import fresh_dir, materialized
 
 REPLAY_TOPIC = "user-events-json"
 
@@ -60,13 +60,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return checked.select("file_name", "line_no", "line", "c.status", "c.value", "c.error", "c.members")
 
 
-def materialized(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back, so the validator runs once per line."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def replay_lines(lines: DataFrame, sink: TopicSink, rejects_dir: str) -> DataFrame:
     """Publish each valid line as one keyless message and write rejected lines to ``rejects_dir``.
 

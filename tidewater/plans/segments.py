@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.timestamps import utc_date
 from tidewater.plans.ingestion import user_events_typed
+from tidewater.workspace import materialized
 
 NO_TYPE = "(none)"
 MAX_NAMED_TYPES = 64
@@ -101,7 +102,8 @@ def cluster_users(features: DataFrame, share_cols: list[str], k: int = 4, seed:
 def user_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Behaviour segment of every user of the user-event topic, with the activity behind it."""
     features, shares = user_features(user_events_typed(spark, tables_dir))
-    clustered = cluster_users(features, shares, k=k)
+    # Training passes over the features many times; they are computed once.
+    clustered = cluster_users(materialized(features, "user-features"), shares, k=k)
     return clustered.select(
         "user_id", F.col("segment").cast("int").alias("segment"), "events", "active_days", "main_event_type"
     )

@@ -43,6 +43,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/tidewater/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh shared folder and read it back.
+
+    Jobs that read a result several times (validation, iterative training)
+    compute it once; the copy also survives the loss of the executors that
+    computed it.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the saved copy.
 
