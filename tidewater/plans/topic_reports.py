@@ -23,7 +23,7 @@ from tidewater.functions.timestamps import (
     utc_trunc,
 )
 from tidewater.operators.sessions import number_sessions
-from tidewater.plans.ingestion import archive_of, decode_records, typed_user_events, user_events_typed
+from tidewater.plans.ingestion import archive_of, decode_records, user_events_typed
 from tidewater.sources.topics import ENVELOPE_SCHEMA, RECORD_KEY, topic_records
 
 USER_EVENTS_TOPIC = "acct.user-events"
