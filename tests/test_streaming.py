@@ -184,3 +184,14 @@ def test_replay_stream_publishes_each_file_once(spark, tmp_dir):
     assert read_archive(spark, sink.archive_path).count() == 3
     rejected = slines.quarantined_lines(spark, rej).collect()
     assert [(os.path.basename(r["file_name"]), r["line_no"]) for r in rejected] == [("a.jsonl", 3)]
+
+
+def test_backlog_is_split_into_micro_batches_without_loss(spark, tmp_dir):
+    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
+    for part in range(3):
+        land(spark, [record(part, i, event(part * 10 + i, "login", at(10, i))) for i in range(4)], landing)
+    query = sing.start_ingest_stream(spark, CONFIG, out, archive_path=landing, until_idle=True, max_files_per_trigger=1)
+    run(query)
+    batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) >= 3
+    assert sing.ingested_rows(spark, CONFIG, out).count() == 12

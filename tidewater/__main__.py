@@ -70,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--archive", help="read records from a Parquet archive instead of the broker")
     ing.add_argument("--force", action="store_true", help="let a batch run replace a stream's output")
     ing.add_argument("--trigger-seconds", type=int, default=10)
+    ing.add_argument("--max-offsets-per-trigger", type=int, help="broker records per micro-batch at most")
+    ing.add_argument("--max-files-per-trigger", type=int, help="archive files per micro-batch at most")
     rp = sub.add_parser("replay", help="publish valid JSON Lines records to a topic")
     rp.add_argument("topic")
     rp.add_argument("rejects")
@@ -95,7 +97,13 @@ def main(argv: list[str] | None = None) -> int:
         config = load_config_file(args.config)
         if args.stream:
             query = start_ingest_stream(
-                spark, config, args.output, archive_path=args.archive, trigger_seconds=args.trigger_seconds
+                spark,
+                config,
+                args.output,
+                archive_path=args.archive,
+                trigger_seconds=args.trigger_seconds,
+                max_offsets_per_trigger=args.max_offsets_per_trigger,
+                max_files_per_trigger=args.max_files_per_trigger,
             )
             run(query)
         else:

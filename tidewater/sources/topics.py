@@ -88,11 +88,19 @@ def read_archive(spark: SparkSession, archive_path: str, streaming: bool = False
     return archive_reader(spark, archive_path, streaming).dropDuplicates(list(RECORD_KEY))
 
 
-def archive_reader(spark: SparkSession, archive_path: str, streaming: bool = False) -> DataFrame:
-    """The archive's envelope rows as stored, copies included; a stream watches the folder for new files."""
+def archive_reader(
+    spark: SparkSession, archive_path: str, streaming: bool = False, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The archive's envelope rows as stored, copies included; a stream watches the folder for new files.
+
+    ``max_files_per_trigger`` splits a large backlog into micro-batches of at
+    most that many files, oldest first, so a backfill is not one huge batch.
+    """
     if not streaming:
         return spark.read.schema(ENVELOPE_SCHEMA).parquet(archive_path)
     path, options = stream_location(spark, archive_path)
+    if max_files_per_trigger is not None:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return spark.readStream.schema(ENVELOPE_SCHEMA).options(**options).parquet(path)
 
 
@@ -102,6 +110,7 @@ def read_topic(
     archive_path: str | None = None,
     streaming: bool = False,
     max_offsets_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Records of the configured topic from its starting offsets, in the envelope schema.
 
@@ -109,14 +118,15 @@ def read_topic(
     starting offsets applied as filters that Spark pushes into the scan;
     otherwise from the broker through the Kafka connector, which must be on the
     classpath (``org.apache.spark:spark-sql-kafka-0-10_2.13``). Batch reads
-    refuse ``latest``.
+    refuse ``latest``. A stream takes at most ``max_offsets_per_trigger``
+    broker records, or ``max_files_per_trigger`` archive files, per micro-batch.
     """
     if not streaming:
         refuse_latest_for_batch(config)
     if archive_path is None:
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**kafka_options(config, max_offsets_per_trigger)).load()
-    raw = archive_reader(spark, archive_path, streaming).where(F.col("topic") == config.topic)
+    raw = archive_reader(spark, archive_path, streaming, max_files_per_trigger).where(F.col("topic") == config.topic)
     cond = _offset_filter(config)
     if cond is not None:
         raw = raw.where(cond)

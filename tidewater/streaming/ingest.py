@@ -36,6 +36,7 @@ def start_ingest_stream(
     trigger_seconds: int = 10,
     until_idle: bool = False,
     max_offsets_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Subscribe to the configured topic and append each micro-batch's decoded rows to ``output_dir``.
 
@@ -47,7 +48,12 @@ def start_ingest_stream(
     checkpoint = checkpoint_of(output_dir)
     refuse_new_checkpoint_over_sink(spark, output_dir, checkpoint)
     records = read_topic(
-        spark, config, archive_path=archive_path, streaming=True, max_offsets_per_trigger=max_offsets_per_trigger
+        spark,
+        config,
+        archive_path=archive_path,
+        streaming=True,
+        max_offsets_per_trigger=max_offsets_per_trigger,
+        max_files_per_trigger=max_files_per_trigger,
     )
     rows = decode_records(records, config.json_schema)
     writer = (
