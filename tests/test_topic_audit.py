@@ -40,3 +40,46 @@ def test_payload_inventory_matches_brute_force(spark, odd_dir):
 def test_partition_skew_matches_sql(spark, odd_dir, duckdb_rows, norm):
     got = topic_audit.partition_skew(spark, odd_dir).collect()
     assert norm(got) == norm(duckdb_rows(odd_dir, PARTITION_SKEW_SQL, ["topic_messages"]))
+
+
+def brute_force_field_kinds(path):
+    table = pq.read_table(path, columns=["topic", "partition", "offset", "value"]).to_pylist()
+    records = {(r["topic"], r["partition"], r["offset"]): r for r in table}
+    kinds = {}
+    for (topic, _, _), r in records.items():
+        try:
+            doc = json.loads(r["value"].decode("utf-8")) if r["value"] is not None else None
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if isinstance(doc, dict):
+            for name, value in doc.items():
+                key = (topic, name, KINDS[type(value)])
+                kinds[key] = kinds.get(key, 0) + 1
+    return kinds
+
+
+# The JSON kinds each declared type of the test configs decodes from.
+FITS = {"int": {"integer"}, "bigint": {"integer"}, "string": {"string"}, "boolean": {"boolean"}, "timestamp": {"string"}}
+
+
+def fits(declared, kind):
+    if declared.startswith("decimal") or declared in ("double", "float"):
+        return kind in ("integer", "number")
+    if declared.startswith("array"):
+        return kind == "array"
+    if declared.startswith(("struct", "map")):
+        return kind == "object"
+    return kind in FITS[declared]
+
+
+def test_config_schema_drift_matches_brute_force(spark, odd_dir):
+    kinds = brute_force_field_kinds(f"{odd_dir}/topic_messages.parquet")
+    rows = topic_audit.config_schema_drift(spark, odd_dir).collect()
+    assert rows
+    for r in rows:
+        seen = {k: n for (t, f, k), n in kinds.items() if t == r["topic"] and f == r["field"]}
+        present = sum(n for k, n in seen.items() if k != "null")
+        mismatched = sum(n for k, n in seen.items() if k != "null" and not fits(r["declared_type"], k))
+        assert (r["present"], r["mismatched"]) == (present, mismatched), r
+        want = "missing" if present == 0 else "mismatch" if mismatched else "ok"
+        assert r["status"] == want
