@@ -20,7 +20,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import change_review, corpus, employees, ingestion, replay, segments, topic_reports
+from tidewater.plans import (
+    change_review,
+    corpus,
+    employees,
+    ingestion,
+    replay,
+    segments,
+    topic_audit,
+    topic_reports,
+)
 from tidewater.plans.corpus import word_count_job
 from tidewater.plans.employees import partition_by_hire_date_job
 from tidewater.sinks.topics import TopicSink
@@ -46,6 +55,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_sessions": topic_reports.user_sessions,
     "user_activity_summary": topic_reports.user_activity_summary,
     "user_behavior_clusters": segments.user_behavior_clusters,
+    "topic_payload_key_inventory": topic_audit.payload_key_inventory,
+    "topic_partition_skew": topic_audit.partition_skew,
+    "config_schema_drift": topic_audit.config_schema_drift,
     "event_lines_audit": replay.event_lines_audit,
     "bundle_change_files": change_review.bundle_change_files,
     "change_size_summary": change_review.change_size_summary,
