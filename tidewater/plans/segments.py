@@ -7,8 +7,9 @@ Features per user, all from whole tables:
 * log(1 + events) and log(1 + active UTC days).
 
 Features are standardised, then clustered with Spark ML's k-means (k-means||
-seeding). Event counts are reduced per (user, type) and per (user, day) before
-any shuffle, so a user holding a large share of events costs one row per task.
+seeding). Events are decoded once and reduced to counts per (user, type, UTC
+day) before any shuffle, so a user holding a large share of events costs one
+row per task and day; all features are computed from that table.
 The event types become feature columns; their list is read from the data and
 must stay small (it is checked), otherwise types are hashed into a fixed
 number of buckets.
@@ -42,9 +43,11 @@ def user_features(events: DataFrame) -> tuple[DataFrame, list[str]]:
     Returns the rows and the names of the share columns.
     """
     ev = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", type_form(F.col("event_type")).alias("form"), "event_time"
+        "user_id", type_form(F.col("event_type")).alias("form"), utc_date(F.col("event_time")).alias("day")
     )
-    per_type = ev.groupBy("user_id", "form").agg(F.count(F.lit(1)).alias("n"))
+    # The events are read and decoded once; every feature comes from this reduced table.
+    daily = materialized(ev.groupBy("user_id", "form", "day").agg(F.count(F.lit(1)).alias("n")), "user-type-days")
+    per_type = daily.groupBy("user_id", "form").agg(F.sum("n").alias("n"))
     forms = [r["form"] for r in per_type.select("form").distinct().limit(MAX_NAMED_TYPES + 1).collect()]
     if len(forms) <= MAX_NAMED_TYPES:
         forms = sorted(forms)
@@ -61,11 +64,9 @@ def user_features(events: DataFrame) -> tuple[DataFrame, list[str]]:
     )
     pivoted = keyed.groupBy("user_id").pivot("k", forms).agg(F.sum("n"))
     days = (
-        ev.where(F.col("event_time").isNotNull())
-        .groupBy("user_id", utc_date(F.col("event_time")).alias("day"))
-        .agg(F.lit(1).alias("_one"))
+        daily.where(F.col("day").isNotNull())
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("active_days"))
+        .agg(F.count_distinct("day").alias("active_days"))
     )
     features = totals.join(pivoted, "user_id").join(days, "user_id", "left")
     shares = [
