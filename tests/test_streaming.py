@@ -195,3 +195,17 @@ def test_backlog_is_split_into_micro_batches_without_loss(spark, tmp_dir):
     batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
     assert len(batches) >= 3
     assert sing.ingested_rows(spark, CONFIG, out).count() == 12
+
+
+def test_minute_counts_with_allowed_lateness_drop_older_minutes(spark, tmp_dir):
+    landing, log_dir, ck = f"{tmp_dir}/landing", f"{tmp_dir}/log", f"{tmp_dir}/ck"
+    parts = [
+        [record(0, 0, event(1, "login", at(10, 0))), record(0, 1, event(1, "login", at(13, 0)))],
+        # The watermark is 12:00: the 10:00 minute is closed, 12:30 is still open.
+        [record(0, 2, event(2, "login", at(10, 0, 30))), record(0, 3, event(2, "login", at(12, 30)))],
+    ]
+    for part in parts:
+        land(spark, part, landing)
+        run(sev.start_minute_counts(user_events(spark, landing), log_dir, ck, until_idle=True, allowed_lateness="1 hour"))
+    got = {(r["minute"].hour, r["minute"].minute, r["events"]) for r in sev.current_minute_counts(spark, log_dir).collect()}
+    assert got == {(10, 0, 1), (13, 0, 1), (12, 30, 1)}

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.timestamps import MICROS_PER_MINUTE, utc_trunc
 from tidewater.plans.ingestion import typed_user_events
 from tidewater.streaming.control import with_trigger
 from tidewater.streaming.updates import UpdateLog, latest_rows
@@ -34,20 +33,35 @@ def user_event_stream(records: DataFrame, topic: str) -> DataFrame:
     return typed_user_events(records.where(F.col("topic") == topic))
 
 
-def minute_counts(events: DataFrame) -> DataFrame:
-    """Events and distinct users per UTC minute and event type; events without a time are left out."""
+def minute_counts(events: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+    """Events and distinct users per UTC minute and event type; events without a time are left out.
+
+    With no ``allowed_lateness`` every event counts, however late, and the
+    state of every minute is kept. With one (for example ``"6 hours"``) the
+    state of minutes older than that behind the latest event time is freed,
+    and events for those minutes are dropped.
+    """
     timed = events.where(F.col("event_time").isNotNull())
-    return timed.groupBy(
-        utc_trunc(F.col("event_time"), MICROS_PER_MINUTE).alias("minute"), "event_type"
-    ).agg(F.count(F.lit(1)).alias("events"), F.size(F.collect_set("user_id")).cast("long").alias("users"))
+    if allowed_lateness is not None:
+        timed = timed.withWatermark("event_time", allowed_lateness)
+    # Grouping on the window itself lets the watermark drop late rows and free closed minutes.
+    counts = timed.groupBy(F.window("event_time", "1 minute").alias("w"), "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.size(F.collect_set("user_id")).cast("long").alias("users")
+    )
+    return counts.select(F.col("w.start").alias("minute"), "event_type", "events", "users")
 
 
 def start_minute_counts(
-    events: DataFrame, log_dir: str, checkpoint: str, trigger_seconds: int = 10, until_idle: bool = False
+    events: DataFrame,
+    log_dir: str,
+    checkpoint: str,
+    trigger_seconds: int = 10,
+    until_idle: bool = False,
+    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
     """Maintain :func:`minute_counts` over a stream of typed events, logging changed minutes to ``log_dir``."""
     writer = (
-        minute_counts(events)
+        minute_counts(events, allowed_lateness)
         .writeStream.outputMode("update")
         .foreachBatch(UpdateLog(log_dir))
         .option("checkpointLocation", checkpoint)
