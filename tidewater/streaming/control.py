@@ -8,6 +8,10 @@ can take turns on the same checkpoint.
 
 from __future__ import annotations
 
+import signal
+import threading
+import time
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -18,16 +22,26 @@ def with_trigger(writer: DataStreamWriter, trigger_seconds: int = 10, until_idle
     return writer.trigger(processingTime=f"{trigger_seconds} seconds")
 
 
-def run(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
-    """Wait for ``query`` to finish; on Ctrl-C stop it cleanly after the running batch.
+def run(query: StreamingQuery, timeout_seconds: float | None = None, poll_seconds: float = 1.0) -> StreamingQuery:
+    """Wait for ``query`` to finish; on Ctrl-C (SIGINT) stop it cleanly.
 
-    A query that failed raises its error here. With ``timeout_seconds`` a query
-    still running then is stopped.
+    The interrupt only sets a flag, so it never lands inside a call to the
+    JVM; the query is stopped between short waits, and files of an unfinished
+    batch are never committed to the sink's log. A query that failed raises its
+    error here. With ``timeout_seconds`` a query still running then is stopped.
     """
+    interrupted = threading.Event()
+    previous = None
+    if threading.current_thread() is threading.main_thread():
+        previous = signal.signal(signal.SIGINT, lambda *_: interrupted.set())
     try:
-        finished = query.awaitTermination(timeout_seconds) if timeout_seconds is not None else query.awaitTermination()
-        if finished is False:
-            query.stop()
-    except KeyboardInterrupt:
-        query.stop()
+        started = time.monotonic()
+        while not query.awaitTermination(poll_seconds):
+            timed_out = timeout_seconds is not None and time.monotonic() - started >= timeout_seconds
+            if interrupted.is_set() or timed_out:
+                query.stop()
+                break
+    finally:
+        if previous is not None:
+            signal.signal(signal.SIGINT, previous)
     return query
