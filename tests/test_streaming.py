@@ -209,3 +209,20 @@ def test_minute_counts_with_allowed_lateness_drop_older_minutes(spark, tmp_dir):
         run(sev.start_minute_counts(user_events(spark, landing), log_dir, ck, until_idle=True, allowed_lateness="1 hour"))
     got = {(r["minute"].hour, r["minute"].minute, r["events"]) for r in sev.current_minute_counts(spark, log_dir).collect()}
     assert got == {(10, 0, 1), (13, 0, 1), (12, 30, 1)}
+
+
+def test_interrupt_stops_a_continuous_stream_cleanly(spark, tmp_dir):
+    import signal
+    import threading
+
+    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
+    land(spark, [record(0, i, event(i, "login", at(10, i))) for i in range(3)], landing)
+    query = sing.start_ingest_stream(spark, CONFIG, out, archive_path=landing, trigger_seconds=1)
+    timer = threading.Timer(8, lambda: os.kill(os.getpid(), signal.SIGINT))
+    timer.start()
+    try:
+        run(query, timeout_seconds=120)
+    finally:
+        timer.cancel()
+    assert not query.isActive
+    assert sing.ingested_rows(spark, CONFIG, out).count() == 3
