@@ -226,3 +226,17 @@ def test_interrupt_stops_a_continuous_stream_cleanly(spark, tmp_dir):
         timer.cancel()
     assert not query.isActive
     assert sing.ingested_rows(spark, CONFIG, out).count() == 3
+
+
+def test_update_log_keeps_the_latest_row_and_rewrites_a_repeated_batch_once(spark, tmp_dir):
+    from tidewater.streaming.updates import UpdateLog, latest_rows
+
+    log = UpdateLog(f"{tmp_dir}/log")
+    schema = "word STRING, count BIGINT"
+    log(spark.createDataFrame([("a", 1), ("b", 2), (None, 1)], schema), 0)
+    log(spark.createDataFrame([("a", 3)], schema), 1)
+    # Batch 1 runs again after a failure, with the same rows.
+    log(spark.createDataFrame([("a", 3)], schema), 1)
+    got = sorted(map(tuple, latest_rows(spark, f"{tmp_dir}/log", ("word",), schema).collect()), key=repr)
+    assert got == sorted([("a", 3), ("b", 2), (None, 1)], key=repr)
+    assert spark.read.parquet(f"{tmp_dir}/log").count() == 4
