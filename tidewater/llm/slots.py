@@ -1,0 +1,19 @@
+"""Leave out rows that cannot match before they are shuffled, with a broadcast of bounded size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Keys are hashed into this many slots, so the broadcast list of slots takes 8 MB at the most.
+SLOTS = 1 << 20
+
+
+def roughly_in(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` may occur in ``listed``: all that do, and few others while ``listed`` is short.
+
+    Use it ahead of an exact join, to keep wide rows out of the shuffle.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
+    slots = listed.select(slot.alias("_slot")).distinct()
+    return rows.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
