@@ -1,0 +1,39 @@
+"""Connected components of a graph given as links, by alternating large-star and small-star steps.
+
+Each step joins every link with the smallest neighbour of one of its ends, so
+the number of links never grows and long chains fold up in a logarithmic number
+of rounds.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewater.workspace import cut_lineage
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for every node of ``links`` (a, b): the smallest node of its component.
+
+    Direction, repetition and loops of links do not matter. Nodes without a link to another are absent.
+    """
+    edges = cut_lineage(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        stars = cut_lineage(large.where("a <> b").distinct())
+        small = _to_smallest(stars)
+        closer = small.select(F.col("b").alias("a"), F.col("low").alias("b")).union(small.select("a", "low"))
+        after = cut_lineage(closer.where("a <> b").distinct())
+        if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
+            return after.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        edges = after
+
+
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """``edges`` with ``low``: the smallest of node ``a`` and all its neighbours ``b``."""
+    low = cut_lineage(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("low")))
+    return edges.join(low, "a")
