@@ -31,8 +31,8 @@ def components(links: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node is linked down to one node at most, which is linked down to none."""
-    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("down")), F.struct("b", F.lit(0)))).alias("e"))
-    downs = ends.groupBy("e.node").agg(F.sum("e.down").alias("downs"), F.min("e.down").alias("least"))
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down")).union(edges.select("b", F.lit(0)))
+    downs = ends.groupBy("node").agg(F.sum("down").alias("downs"), F.min("down").alias("least"))
     return downs.where("downs > 1 OR downs = 1 AND least = 0").isEmpty()
 
 
