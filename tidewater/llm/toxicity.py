@@ -58,9 +58,9 @@ def word_features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in PREFIXES if len(word) >= n)]
 
 
-def swap_identities(words: set[str], groups: Sequence[Sequence[str]]) -> set[str] | None:
+def swap_identities(words: set[bytes], groups: Sequence[Sequence[str]]) -> set[bytes] | None:
     """``words`` with each group name replaced by the next of its kind; None if no group is named."""
-    after = {term: kind[(i + 1) % len(kind)] for kind in groups for i, term in enumerate(kind)}
+    after = {term.encode(): kind[(i + 1) % len(kind)].encode() for kind in groups for i, term in enumerate(kind)}
     if not words & after.keys():
         return None
     return {after.get(w, w) for w in words}
@@ -114,27 +114,34 @@ def fit_toxicity(
     prior = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
     if share in (0.0, 1.0):
         return ToxicityModel({}, prior)
-    words = [{w.decode("utf-8", "replace") for w in fold(t).split()} for t in texts]
-    swapped = [(i, s) for i, w in enumerate(words) if (s := swap_identities(w, groups)) is not None]
-    row, col, names = _entries([*words, *(s for _, s in swapped)])
-    in_text = row < len(y)
-    once = np.unique(row[in_text] * len(names) + col[in_text])
-    of_toxic = y[once // len(names)] == 1
+    places: dict[bytes, int] = {}
+
+    def numbered(words: set[bytes]) -> np.ndarray:
+        return np.fromiter((places.setdefault(w, len(places)) for w in sorted(words)), np.int32, len(words))
+
+    own, swapped, pair = [], [], np.full(len(y), -1)
+    for i, text in enumerate(texts):
+        words = set(fold(text).split())
+        own.append(numbered(words))
+        if (other := swap_identities(words, groups)) is not None:
+            pair[i] = len(swapped)
+            swapped.append(numbered(other))
+    features = _Features(places)
+    names = features.names
+    a, b = np.zeros(len(names)), np.zeros(len(names))
+    for first, row, col in features.of(own):
+        once = np.unique(row.astype(np.int64) * len(names) + col)
+        toxic = y[first + once // len(names)] == 1
+        a += np.bincount(once[toxic] % len(names), minlength=len(names))
+        b += np.bincount(once[~toxic] % len(names), minlength=len(names))
     n0, n1 = len(y) - y.sum(), y.sum()
-    a = np.bincount(once[of_toxic] % len(names), minlength=len(names))
-    b = np.bincount(once[~of_toxic] % len(names), minlength=len(names))
     p = (a + b) / len(y)
     z = (a / n1 - b / n0) / np.sqrt(p * (1 - p) * (1 / n0 + 1 / n1) + 1e-12)
     named = {f for kind in groups for term in kind for f in word_features(term)}
     use = (a + b >= 3) & (np.abs(z) >= min_z) | np.fromiter((f in named for f in names), bool, len(names))
     kept = np.flatnonzero(use)
-    place = np.cumsum(use) - 1
-    row, col = row[use[col]], place[col[use[col]]]
-    split = np.searchsorted(row, len(y))
-    new_row, new_col = row[split:] - len(y), col[split:]
-    row, col = row[:split], col[:split]
-    pair = np.full(len(y), -1)
-    pair[[i for i, _ in swapped]] = np.arange(len(swapped))
+    row, col = features.among(own, use)
+    new_row, new_col = features.among(swapped, use)
     pair_row, pair_col = pair[row][pair[row] >= 0], col[pair[row] >= 0]
     w, b = np.zeros(len(kept)), prior
     m, v = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
@@ -153,22 +160,37 @@ def fit_toxicity(
     return ToxicityModel({names[i]: float(x) for i, x in zip(kept, w, strict=True) if abs(x) > 1e-4}, float(b))
 
 
-def _entries(words: list[set[str]]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """The features of each text as (text, feature) pairs in order of texts, and the features' names.
+class _Features:
+    """The features of numbered words, and of texts given as arrays of word numbers.
 
-    A feature that several words of a text share counts once for each of them.
+    A feature that several words of a text share counts once for each of them. Texts are expanded a few
+    hundred at a time, so the fit holds only the features that it uses.
     """
-    places: dict[str, int] = {}
-    ids = [np.fromiter((places.setdefault(x, len(places)) for x in sorted(w)), np.int64, len(w)) for w in words]
-    names: dict[str, int] = {}
-    features = [[names.setdefault(f, len(names)) for f in word_features(x)] for x in places]
-    size = np.fromiter(map(len, features), np.int64, len(features))
-    flat = np.fromiter((f for x in features for f in x), np.int64, size.sum())
-    word = np.concatenate(ids) if ids else np.zeros(0, np.int64)
-    n = size[word]
-    inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    col = flat[np.repeat((np.cumsum(size) - size)[word], n) + inside]
-    return np.repeat(np.repeat(np.arange(len(words)), [len(w) for w in words]), n), col, list(names)
+
+    def __init__(self, words: dict[bytes, int]) -> None:
+        numbers: dict[str, int] = {}
+        found = [[numbers.setdefault(f, len(numbers)) for f in word_features(w.decode("utf-8", "replace"))] for w in words]
+        self.names = list(numbers)
+        self.size = np.fromiter(map(len, found), np.int32, len(found))
+        self.start = np.cumsum(self.size) - self.size
+        self.flat = np.fromiter((f for x in found for f in x), np.int32, self.size.sum())
+
+    def of(self, texts: list[np.ndarray], step: int = 250) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For every ``step`` texts: the first one's number, and (text counted from it, feature) pairs."""
+        for first in range(0, len(texts), step):
+            some = texts[first : first + step]
+            words = np.concatenate(some)
+            n = self.size[words]
+            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            row = np.repeat(np.repeat(np.arange(len(some)), [len(w) for w in some]), n)
+            yield first, row, self.flat[np.repeat(self.start[words], n) + inside]
+
+    def among(self, texts: list[np.ndarray], use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All (text, feature) pairs whose feature is in ``use``, features renumbered within it."""
+        place = np.cumsum(use) - 1
+        parts = [(first + row[use[col]], place[col[use[col]]]) for first, row, col in self.of(texts)]
+        empty = np.zeros(0, np.int64)
+        return np.concatenate([empty, *(r for r, _ in parts)]), np.concatenate([empty, *(c for _, c in parts)])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
