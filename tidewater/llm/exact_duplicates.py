@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.llm.slots import roughly_in
+from tidewater.llm.slots import roughly_in, without
 from tidewater.sources.tables import read_table
 from tidewater.streaming.control import run, with_trigger
 from tidewater.streaming.updates import UpdateLog, latest_rows
-from tidewater.workspace import fresh_dir
+from tidewater.workspace import fresh_dir, materialized
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -61,77 +61,74 @@ def start_digest_index(arrivals: DataFrame, log_path: str, checkpoint: str, unti
 
 
 def mark_exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """Every row of ``docs`` (as struct ``doc``) with ``digest``, ``keep_id``, ``group_size`` and ``kept``.
+    """``doc_id``, ``digest``, ``keep_id``, ``group_size`` and ``kept`` for every row of ``docs`` (doc_id, text).
 
     Texts are equal when they are identical; null counts as empty. Of equal texts the row with the largest
-    ``doc_id`` stays, a null id being the smallest; of repeated rows one stays. Extra columns may have any
-    names, as they only occur inside ``doc``.
+    ``doc_id`` stays, a null id being the smallest; of repeated rows one stays. Other columns are left out.
+    If different texts are found under one digest, the whole texts take the place of the digests.
     """
-    spark = docs.sparkSession
-    text = F.coalesce(F.col("doc.text"), F.lit(""))
-    path = fresh_dir(spark, "arrivals")
-    docs.select(
-        digest(F.coalesce("text", F.lit(""))).alias("digest"),
-        F.monotonically_increasing_id().alias("place"),
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
-    ).write.parquet(path)
-    arrivals = spark.read.parquet(path)
-
-    log = fresh_dir(spark, "digests")
-    stream = spark.readStream.schema(arrivals.schema).parquet(path).select("digest", "place", "doc.doc_id")
-    run(start_digest_index(stream, log, fresh_dir(spark, "digest-state")))
-    id_type = arrivals.select("doc.doc_id").schema[0].dataType.simpleString()
-    groups_path = fresh_dir(spark, "digest-groups")
-    schema = f"digest STRING, keeper STRUCT<doc_id: {id_type}, place: BIGINT>, group_size BIGINT"
-    if arrivals.isEmpty():
-        spark.createDataFrame([], schema).write.parquet(groups_path)
-    else:
-        latest_rows(spark, log, ["digest"], schema).write.parquet(groups_path)
-    groups = spark.read.parquet(groups_path)
-
-    marked = arrivals.join(groups, "digest")
-    clashes = _clashing_digests(arrivals, groups, text)
-    if not clashes.isEmpty():
-        shared = arrivals.join(clashes, "digest", "left_semi").withColumn("text", text)
-        own = shared.groupBy("digest", "text").agg(
-            F.max(F.struct("doc.doc_id", "place")).alias("keeper"), F.count("*").alias("group_size")
-        )
-        apart = shared.join(own, ["digest", "text"]).drop("text")
-        marked = marked.join(clashes, "digest", "left_anti").unionByName(apart)
-    return marked.select(
-        "doc",
-        "digest",
+    arrivals, groups = _index(docs, digest)
+    if _digests_clash(docs, groups, digest):
+        arrivals, groups = _index(docs, lambda text: text)
+        arrivals, groups = (rows.withColumnRenamed("digest", "whole") for rows in (arrivals, groups))
+        return _marked(arrivals, groups, "whole").withColumn("digest", digest(F.col("whole"))).drop("whole")
+    return _marked(arrivals, groups, "digest")
+
+
+def _marked(arrivals: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    return arrivals.join(groups, key).select(
+        key,
+        "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
         (F.col("place") == F.col("keeper.place")).alias("kept"),
     )
 
 
-def _clashing_digests(arrivals: DataFrame, groups: DataFrame, text: Column) -> DataFrame:
-    """Digests under which different texts have come, found by comparing each repeated text with the kept one.
+def _text_with_digest(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", digest(text).alias("digest"), text.alias("text"))
+
+
+def _index(docs: DataFrame, digest: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
+    """The arrivals (digest, doc_id, place) of ``docs``, and the index that the stream of them has built."""
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "arrivals")
+    rows = _text_with_digest(docs, digest).select("digest", "doc_id", F.monotonically_increasing_id().alias("place"))
+    rows.write.parquet(path)
+    arrivals = spark.read.schema(rows.schema).parquet(path)
+    schema = f"digest STRING, keeper STRUCT<doc_id: {rows.schema['doc_id'].dataType.simpleString()}, place: BIGINT>, group_size BIGINT"
+    if arrivals.isEmpty():
+        return arrivals, spark.createDataFrame([], schema)
+    log = fresh_dir(spark, "digests")
+    run(start_digest_index(spark.readStream.schema(rows.schema).parquet(path), log, fresh_dir(spark, "digest-state")))
+    return arrivals, materialized(latest_rows(spark, log, ["digest"], schema), "digest-groups")
+
+
+def _digests_clash(docs: DataFrame, groups: DataFrame, digest: Callable[[Column], Column]) -> bool:
+    """Whether different texts have come under one digest: each repeated text is compared with the kept one.
 
     Texts seen once need no comparison and are left out before the shuffle.
     """
     repeated = groups.where("group_size > 1")
-    texts = roughly_in(arrivals.select("digest", "place", text.alias("text")), repeated, "digest")
-    keepers = texts.join(repeated.select(F.col("keeper.place").alias("place")), "place")
-    return (
-        texts.select("digest", "text")
-        .join(keepers.select("digest", F.col("text").alias("kept_text")), "digest")
-        .where(F.col("text") != F.col("kept_text"))
-        .select("digest")
-        .distinct()
-    )
+    texts = roughly_in(_text_with_digest(docs, digest), repeated, "digest")
+    keeper = repeated.select("digest", F.col("keeper.doc_id").alias("keep_id"))
+    same = (F.col("t.digest") == F.col("k.digest")) & F.col("t.doc_id").eqNullSafe(F.col("k.keep_id"))
+    kept = texts.alias("t").join(keeper.alias("k"), same).select("t.digest", F.col("t.text").alias("kept_text"))
+    return not texts.join(kept, "digest").where("text <> kept_text").isEmpty()
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which document of the same text stays, how many share it, and its digest."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return mark_exact_duplicates(docs).select(
-        "doc.doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
-    )
+    marked = mark_exact_duplicates(read_table(spark, tables_dir, "documents"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each distinct text, with the columns as they were."""
-    return mark_exact_duplicates(docs).where("kept").select("doc.*")
+    """One document of each distinct text, the one with the largest id, with the columns as they were.
+
+    A row that repeats both id and text of another stays beside it; ids are expected to be unique here.
+    """
+    marked = mark_exact_duplicates(docs)
+    dropped = materialized(marked.where("NOT kept AND NOT doc_id <=> keep_id").select("doc_id"), "dropped")
+    return without(docs, dropped, "doc_id")

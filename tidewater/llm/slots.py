@@ -9,11 +9,27 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 20
 
 
+def _slots(keys: DataFrame, key: str) -> DataFrame:
+    return F.broadcast(keys.select(_slot(key).alias("_slot")).distinct())
+
+
+def _slot(key: str):
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
+
+
 def roughly_in(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` may occur in ``listed``: all that do, and few others while ``listed`` is short.
 
     Use it ahead of an exact join, to keep wide rows out of the shuffle.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
-    slots = listed.select(slot.alias("_slot")).distinct()
-    return rows.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
+    return rows.withColumn("_slot", _slot(key)).join(_slots(listed, key), "_slot", "left_semi").drop("_slot")
+
+
+def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in ``dropped``; only rows that may be in it are shuffled to find out.
+
+    Rows with a null key stay.
+    """
+    clear = rows.withColumn("_slot", _slot(key)).join(_slots(dropped, key), "_slot", "left_anti").drop("_slot")
+    rest = roughly_in(rows, dropped, key).join(dropped.select(key), key, "left_anti")
+    return clear.unionByName(rest.select(*rows.columns))

@@ -30,9 +30,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     about ``max_rows`` documents with ``max_chars`` characters are taken at most, which bounds what one
     process must hold; smaller inputs are taken whole. Rows without a text or label are left out.
     """
-    rows = documents.select("doc_id", "text").join(
-        labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label")), "doc_id"
-    ).where(F.col("text").isNotNull())
-    n, chars = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    marked = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    texts = documents.select("doc_id", "text").where("text IS NOT NULL")
+    sizes = texts.select("doc_id", F.length("text").alias("n")).join(marked, "doc_id")
+    n, chars = sizes.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     share = min(1.0, max_rows / max(n, 1), max_chars / max(chars, 1))
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "label")
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000)
+    return texts.where(drawn).join(marked.where(drawn), "doc_id").select("text", "label")
