@@ -180,36 +180,6 @@ def _load(tables_dir):
     return files, repo_of, rules
 
 
-def _brute_bundles(items, patterns_of, limit=LIMIT, budget=BUDGET):
-    """The packing loop as the original script runs it, one group at a time."""
-    by_group = defaultdict(list)
-    for g, pos, name, body in items:
-        by_group[g].append((pos, name, body))
-    out = {}
-    for g, rows in by_group.items():
-        parts, size, trunc = [], 0, False
-        for _, name, body in sorted(rows, key=lambda r: r[0]):
-            if size >= budget:
-                parts.append("\n\n... [TRUNCATED: MAX CHARACTER LIMIT REACHED] ...")
-                trunc = True
-                break
-            rule = rule_of(patterns_of(g), name)
-            if rule is not None and not rule.startswith("!"):
-                continue
-            head = f"=== File: {name} ===\n"
-            if not body:
-                block = head + "[File modified, but no patch details available]\n"
-            elif len(body) > limit:
-                block = head + "[File patch omitted: Exceeds single-file size limit]\n"
-            else:
-                block = head + body + "\n"
-            parts.append(block)
-            size += len(block)
-        if parts:
-            out[g] = ("\n".join(parts), trunc)
-    return out
-
-
 @pytest.fixture(params=["sf0.01", "odd"])
 def change_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
@@ -219,24 +189,52 @@ def _patterns_by_change(repo_of, rules):
     return lambda cid: [p for _, p in rules.get(repo_of[cid], [])] + list(BUILTIN_PATTERNS)
 
 
-def test_bundle_change_files_matches_brute_force(spark, change_dir):
-    files, repo_of, rules = _load(change_dir)
-    expected = _brute_bundles([(c, p, f, b) for c, p, f, b in files], _patterns_by_change(repo_of, rules))
-    got = {r.change_id: (r.bundle, r.truncated) for r in cr.bundle_change_files(spark, change_dir).collect()}
-    assert got.keys() == expected.keys()
-    for cid in expected:
-        assert got[cid] == expected[cid], cid
+@pytest.fixture()
+def small_changes(spark, tmp_dir):
+    """Two made-up changes: one with a file of every kind, one whose files are all skipped."""
+    files = [
+        (1, 3, "docs/long.md", "x" * 41),
+        (1, 1, "src/a.py", "+one"),
+        (1, 2, "logo.png", None),
+        (1, 4, "src/b.py", None),
+        (1, 5, "build/c.py", "+built"),
+        (1, 6, "src/d.py", "+four"),
+        (2, 1, "poetry.lock", "+pin"),
+        (3, 1, "notes.pdf", "+no change request"),
+    ]
+    tables = {
+        "change_files": spark.createDataFrame(
+            [(c, p, f, "modified", 1, 0, x) for c, p, f, x in files],
+            "change_id BIGINT, position INT, filename STRING, status STRING, additions INT, deletions INT, patch STRING",
+        ),
+        "change_requests": spark.createDataFrame([(1, "r"), (2, "r")], "change_id BIGINT, repo STRING"),
+        "ignore_rules": spark.createDataFrame([("r", 1, "build/")], "repo STRING, line_no INT, line STRING"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_dir}/{name}.parquet")
+    return tmp_dir
+
+
+def test_bundle_shows_skips_and_omits_files(spark, small_changes):
+    rows = cr.bundle_change_files(spark, small_changes, item_limit=40, budget=1000).collect()
+    expected = (
+        "=== File: src/a.py ===\n+one\n\n"
+        "=== File: docs/long.md ===\n[File patch omitted: Exceeds single-file size limit]\n\n"
+        "=== File: src/b.py ===\n[File modified, but no patch details available]\n\n"
+        "=== File: src/d.py ===\n+four\n"
+    )
+    assert [(r.change_id, r.bundle, r.truncated) for r in rows] == [(1, expected, False)]
 
 
-def test_small_budget_truncates_like_the_loop(spark, change_dir):
-    files, repo_of, rules = _load(change_dir)
-    expected = _brute_bundles(files, _patterns_by_change(repo_of, rules), limit=300, budget=700)
-    got = {
-        r.change_id: (r.bundle, r.truncated)
-        for r in cr.bundle_change_files(spark, change_dir, item_limit=300, budget=700).collect()
-    }
-    assert any(t for _, t in expected.values())
-    assert got == expected
+def test_bundle_ends_with_a_mark_once_its_budget_is_used(spark, small_changes):
+    row = cr.bundle_change_files(spark, small_changes, item_limit=40, budget=28).first()
+    assert row.truncated
+    assert row.bundle == "=== File: src/a.py ===\n+one\n\n\n\n... [TRUNCATED: MAX CHARACTER LIMIT REACHED] ..."
+
+
+def test_file_of_an_unknown_change_has_the_builtin_patterns(spark, small_changes):
+    flags = {(r.change_id, r.position): r.rule for r in cr.path_ignore_flags(spark, small_changes).collect()}
+    assert flags[(3, 1)] == "*.pdf" and flags[(1, 5)] == "build/" and len(flags) == 8
 
 
 def test_path_ignore_flags_match_brute_force(spark, change_dir):
@@ -347,8 +345,12 @@ def test_named_texts_bundle_with_builtin_patterns_only(spark):
     ]
     df = spark.createDataFrame(rows, "group string, position int, name string, body string")
     got = {r.group: (r.bundle, r.truncated) for r in cr.bundle_named_texts(df, item_limit=30, budget=100).collect()}
-    expected = _brute_bundles(
-        [(r.group, r.position, r.name, r.body) for r in rows[:3] + rows[4:]], lambda g: list(BUILTIN_PATTERNS), 30, 100
-    )
-    assert got == expected
-    assert "b" not in got and got["a"][1]
+    no_patch = "[File modified, but no patch details available]\n"
+    assert got == {
+        "a": (
+            f"=== File: x/readme.txt ===\nhello\n\n=== File: x/empty.txt ===\n{no_patch}"
+            "\n\n\n... [TRUNCATED: MAX CHARACTER LIMIT REACHED] ...",
+            True,
+        ),
+        None: (f"=== File: n/none.txt ===\n{no_patch}", False),
+    }

@@ -4,8 +4,8 @@ Spark's ``rlike`` runs Java regexes inside the JVM, so each ignore pattern is
 translated once, on the small table of ignore files, and matched against paths
 without Python in the hot path.
 
-The translation follows the gitwildmatch rules as the common Python
-implementation applies them to a path relative to the repository root:
+The translation follows the rules that git documents for ignore files, applied
+to a path relative to the repository root:
 
 - a leading ``!`` negates (re-includes); ``#`` starts a comment; ``/`` alone and
   blank lines are no patterns;
@@ -19,12 +19,17 @@ implementation applies them to a path relative to the repository root:
   characters other than ``/``, ``?`` one such character, ``[...]`` a class
   (``!`` or ``^`` negates it), and a backslash escapes the next character.
 
-Matching is case-sensitive. The regexes use the ``(?d)`` flag so that, as in
-the Python original, only a line feed counts as a line terminator.
+Matching is case-sensitive. The regexes use the ``(?d)`` flag so that, only a line feed counts as a line terminator.
 """
 
 from __future__ import annotations
 
+import re
+
+from tidewater.workspace import ship_with_udfs
+
+ship_with_udfs(__name__)
+
 # Path prefixes removed from a file name before matching, in this order of preference.
 NORMALIZE_PREFIX_REGEX = r"^(?:/|\./)"
 
@@ -36,128 +41,61 @@ class InvalidPattern(ValueError):
     """A pattern that the gitwildmatch rules cannot turn into a regex."""
 
 
-def _lit(ch: str) -> str:
-    """One character as a Java regex literal."""
-    if ch.isascii() and (ch.isalnum() or ch == "_"):
-        return ch
-    return "\\x{%X}" % ord(ch)
+# The parts of a glob, tried in this order at each place.
+_PARTS = re.compile(
+    r"""(?P<folders>(?:^|(?<=/))(?:\*\*/)+)      # any number of folders
+      | (?P<inside>(?:^|(?<=/))\*\*$)            # everything below
+      | (?P<name>(?:^|(?<=/))\*(?=/|$))          # any one name
+      | (?P<run>\*+)
+      | (?P<one>\?)
+      | \[(?P<not>[!^]?)(?P<set>\]?[^\]]*)\]
+      | \\(?P<escaped>.)
+      | (?P<dangling>\\$)
+      | (?P<plain>.)""",
+    re.VERBOSE | re.DOTALL,
+)
+_FIXED = {"folders": "(?:.*/)?", "inside": ".+", "name": "[^/]+", "run": "[^/]*", "one": "[^/]"}
 
 
-def _class(body: str, negate: bool) -> str:
-    """A bracket expression as a Java character class.
+def _literal(text: str) -> str:
+    """``text`` as a Java regex that matches just it, inside a character class or outside."""
+    return "".join(f"\\x{{{ord(c):X}}}" for c in text)
 
-    ``body`` is the text between the brackets (without the negation mark). A
-    ``]`` first is literal, ``a-b`` is a range, a ``-`` at either end is literal,
-    and every other character (a backslash included) stands for itself.
-    """
-    items: list[str] = []
-    i, n = 0, len(body)
-    while i < n:
-        lo = body[i]
-        if i + 2 < n and body[i + 1] == "-":
-            hi = body[i + 2]
-            if ord(lo) > ord(hi):
-                raise InvalidPattern(f"bad character range {lo}-{hi}")
-            items.append(f"{_lit(lo)}-{_lit(hi)}")
-            i += 3
-        else:
-            items.append(_lit(lo))
-            i += 1
-    return "[" + ("^" if negate else "") + "".join(items) + "]"
-
-
-def segment_regex(seg: str) -> str:
-    """Regex of one path segment glob (no slashes)."""
-    out: list[str] = []
-    i, n = 0, len(seg)
-    escape = False
-    while i < n:
-        ch = seg[i]
-        i += 1
-        if escape:
-            escape = False
-            out.append(_lit(ch))
-        elif ch == "\\":
-            escape = True
-        elif ch == "*":
-            out.append("[^/]*")
-        elif ch == "?":
-            out.append("[^/]")
-        elif ch == "[":
-            j = i
-            if j < n and seg[j] in "!^":
-                j += 1
-            if j < n and seg[j] == "]":
-                j += 1
-            while j < n and seg[j] != "]":
-                j += 1
-            if j < n:
-                negate = seg[i] in "!^"
-                start = i + 1 if negate else i
-                out.append(_class(seg[start:j], negate))
-                i = j + 1
-            else:
-                out.append(_lit("["))
-        else:
-            out.append(_lit(ch))
-    if escape:
-        raise InvalidPattern(f"dangling escape in {seg!r}")
-    return "".join(out)
+
+def _set(members: str) -> str:
+    """The inside of a character class: single characters, and ranges such as ``a-z``."""
+    parts = re.findall(r"(.)-(.)|(.)", members, re.DOTALL)
+    if any(low > high for low, high, _ in parts):
+        raise InvalidPattern(f"range with its ends swapped in [{members}]")
+    return "".join(_literal(c) if c else f"{_literal(low)}-{_literal(high)}" for low, high, c in parts)
+
+
+def _part(found: re.Match) -> str:
+    kind = found.lastgroup
+    if kind == "dangling":
+        raise InvalidPattern("nothing after the last backslash")
+    if kind == "set":
+        return f"[{'^' if found['not'] else ''}{_set(found['set'])}]"
+    return _FIXED.get(kind) or _literal(found[kind])
 
 
 def pattern_regex(pattern: str) -> tuple[str, bool] | None:
     """``(regex, negated)`` for one stripped ignore-file line, or None when it is no pattern.
 
-    Raises ``InvalidPattern`` for a line the rules reject (such as ``!`` alone).
+    Raises ``InvalidPattern`` for a line that names nothing, such as ``!`` alone.
     """
-    if not pattern or pattern.startswith("#") or pattern == "/":
+    if not pattern or pattern[0] == "#" or pattern == "/":
         return None
-    negated = pattern.startswith("!")
-    if negated:
-        pattern = pattern[1:]
-    segs = pattern.split("/")
-    is_dir = not segs[-1]
-    # Runs of "**" segments collapse to one.
-    i = len(segs) - 1
-    while i > 0:
-        if segs[i] == "**" and segs[i - 1] == "**":
-            del segs[i]
-        i -= 1
-    if len(segs) == 2 and segs[0] == "**" and not segs[1]:
-        return "(?d)^.+/.*$", negated
-    if not segs[0]:
-        del segs[0]
-    elif len(segs) == 1 or (len(segs) == 2 and not segs[1]):
-        if segs[0] != "**":
-            segs.insert(0, "**")
-    if not segs:
-        raise InvalidPattern(f"empty pattern {pattern!r}")
-    if not segs[-1] and len(segs) > 1:
-        segs[-1] = "**"
-    out = ["(?d)^"]
-    need_slash = False
-    end = len(segs) - 1
-    for i, seg in enumerate(segs):
-        if seg == "**":
-            if i == 0 and i == end:
-                out.append("[^/]+(?:/.*)?")
-            elif i == 0:
-                out.append("(?:.+/)?")
-                need_slash = False
-            elif i == end:
-                out.append("/.*")
-            else:
-                out.append("(?:/.+)?")
-                need_slash = True
-        else:
-            if need_slash:
-                out.append("/")
-            out.append("[^/]+" if seg == "*" else segment_regex(seg))
-            if i == end:
-                out.append("(?:/.*)?")
-            need_slash = True
-    out.append("$")
-    return "".join(out), negated
+    negated = pattern[0] == "!"
+    glob = pattern[1:] if negated else pattern
+    folder_only = glob.endswith("/")
+    glob = glob.removesuffix("/")
+    anywhere = "/" not in glob
+    glob = glob.removeprefix("/")
+    if not glob:
+        raise InvalidPattern(f"no name in {pattern!r}")
+    below = "/.*" if folder_only else "" if glob.endswith("/**") or glob == "**" else "(?:/.*)?"
+    return f"(?d)^{'(?:.*/)?' if anywhere else ''}{_PARTS.sub(_part, glob)}{below}$", negated
 
 
 def clean_line(line: str | None) -> str | None:

@@ -37,25 +37,31 @@ def file_entries(change_files: DataFrame) -> DataFrame:
     )
 
 
-def with_change(files: DataFrame, change_requests: DataFrame, columns: list[str]) -> DataFrame:
-    """``files`` with the named ``change_requests`` columns of their change."""
+def with_change(files: DataFrame, change_requests: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
+    """``files`` with the named ``change_requests`` columns of their change; ``how`` as in a join."""
     changes = broadcast_if_small(change_requests.select("change_id", *columns), MAX_BROADCAST_CHANGES)
-    return files.join(changes, "change_id")
+    return files.join(changes, "change_id", how)
 
 
-def flagged_files(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
+def flagged_files(
+    spark: SparkSession, tables_dir: str, extra: list[str] | None = None, how: str = "inner"
+) -> DataFrame:
     """Distinct file rows with their repo, ``rule``, ``rule_line`` and ``ignored``."""
     files = with_change(
         file_entries(read_table(spark, tables_dir, "change_files")),
         read_table(spark, tables_dir, "change_requests"),
         ["repo", *(extra or [])],
+        how,
     )
     return with_ignore_rule(files, "filename", "repo", read_table(spark, tables_dir, "ignore_rules"))
 
 
 def path_ignore_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per changed file: whether review skips it, and the pattern that decided."""
-    return flagged_files(spark, tables_dir).select(
+    """Per changed file: whether review skips it, and the pattern that decided.
+
+    A file whose change is unknown has no repository rules, only the built-in patterns.
+    """
+    return flagged_files(spark, tables_dir, how="left").select(
         F.col("change_id").cast("long"), F.col("position").cast("int"), "filename", "ignored", "rule"
     )
 
