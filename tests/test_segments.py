@@ -40,13 +40,18 @@ def test_features_match_brute_force(spark):
     got = {r["user_id"]: r for r in features.collect()}
     want = brute_force_features(rows)
     assert set(got) == set(want)
-    forms = sorted({f for _, _, _, shares in want.values() for f in shares})
-    assert len(names) == len(forms)
     for user, (n, days, top, shares) in want.items():
         r = got[user]
         assert (r["events"], r["active_days"], r["main_event_type"]) == (n, days, top)
-        for form, name in zip(forms, names):
-            assert math.isclose(r[name], shares.get(form, 0.0))
+        used = sorted(r[name] for name in names if r[name])
+        assert all(math.isclose(a, b) for a, b in zip(used, sorted(shares.values()), strict=True))
+
+
+def test_another_event_type_leaves_the_others_features_alone(spark):
+    # Made-up events of 70 types; the last type is only added in the second run.
+    rows = [(u, f"type {u}", at(1, 1)) for u in range(70)]
+    before, after = ({r["user_id"]: r for r in segments.user_features(spark.createDataFrame(x, SCHEMA))[0].collect()} for x in (rows[:-1], rows))
+    assert all(after[u] == before[u] for u in before)
 
 
 def test_clusters_separate_distinct_behaviours(spark):

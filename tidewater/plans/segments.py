@@ -28,8 +28,8 @@ from tidewater.plans.ingestion import user_events_typed
 from tidewater.workspace import materialized
 
 NO_TYPE = "(none)"
-MAX_NAMED_TYPES = 64
-HASHED_TYPE_BUCKETS = 64
+# Event types are hashed into this many share columns.
+TYPE_BUCKETS = 64
 
 
 def type_form(event_type: F.Column) -> F.Column:
@@ -48,15 +48,10 @@ def user_features(events: DataFrame) -> tuple[DataFrame, list[str]]:
     # The events are read and decoded once; every feature comes from this reduced table.
     daily = materialized(ev.groupBy("user_id", "form", "day").agg(F.count(F.lit(1)).alias("n")), "user-type-days")
     per_type = daily.groupBy("user_id", "form").agg(F.sum("n").alias("n"))
-    forms = [r["form"] for r in per_type.select("form").distinct().limit(MAX_NAMED_TYPES + 1).collect()]
-    if len(forms) <= MAX_NAMED_TYPES:
-        forms = sorted(forms)
-        names = [f"share_{i}" for i in range(len(forms))]
-        keyed = per_type.withColumn("k", F.col("form"))
-    else:
-        forms = list(range(HASHED_TYPE_BUCKETS))
-        names = [f"share_h{i}" for i in forms]
-        keyed = per_type.withColumn("k", F.pmod(F.xxhash64("form"), F.lit(HASHED_TYPE_BUCKETS)))
+    # Every type has its place by hash, so a new type never changes how the others are represented.
+    forms = list(range(TYPE_BUCKETS))
+    names = [f"share_h{i}" for i in forms]
+    keyed = per_type.withColumn("k", F.pmod(F.xxhash64("form"), F.lit(TYPE_BUCKETS)))
     # Ties for the main type go to the smaller normal form.
     totals = per_type.groupBy("user_id").agg(
         F.sum("n").alias("events"),
