@@ -16,6 +16,7 @@ and rejects NaN and repeated names) has these semantics.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
@@ -57,6 +58,11 @@ def json_kind(value) -> str:
     return "object"
 
 
+def readable(name: str) -> str:
+    """``name`` with lone surrogates, which no UTF-8 text can hold, written as escapes."""
+    return name.encode("utf-8", "backslashreplace").decode("utf-8")
+
+
 def check_line(line: str | None) -> tuple[str, str | None, str | None, list | None]:
     """``(status, value, error, members)`` of one line; members only for object values."""
     if line is None:
@@ -69,11 +75,12 @@ def check_line(line: str | None) -> tuple[str, str | None, str | None, list | No
         return REJECTED, None, f"{e.msg}: line 1 column {e.colno} (char {e.pos})", None
     except RecursionError:
         return REJECTED, None, "nesting too deep", None
-    members = [{"name": k, "kind": json_kind(v)} for k, v in value.items()] if isinstance(value, dict) else None
+    members = [{"name": readable(k), "kind": json_kind(v)} for k, v in value.items()] if isinstance(value, dict) else None
     return VALID, json.dumps(value), None, members
 
 
 def _check_batch(lines: pd.Series) -> pd.DataFrame:
+    sys.set_int_max_str_digits(0)  # integers of any length are valid JSON
     rows = [check_line(line) for line in lines]
     return pd.DataFrame(rows, columns=["status", "value", "error", "members"])
 

@@ -16,8 +16,8 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Event-time text accepted as an instant: ISO date and time with an optional
 # fraction and a Z or +HH:MM / -HH:MM offset, or "yyyy-MM-dd HH:mm:ss" read as UTC.
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})$"
-UTC_WALL_CLOCK = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})$"
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})\z"
+UTC_WALL_CLOCK = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})\z"
 _CANONICAL = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 

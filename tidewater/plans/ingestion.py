@@ -9,6 +9,7 @@ fields may reuse envelope names such as ``timestamp``.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -205,7 +206,7 @@ def ingest_all_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
             continue
         try:
             rows = ingest_batch(spark, config, fresh_dir(spark, "ingest-config"), archive_path=archive_of(tables_dir))
-        except (StartingOffsetsError, ValueError) as e:
+        except (StartingOffsetsError, ValueError, PySparkException) as e:
             report.append((name, str(e), None, None, None))
             continue
         fields = rows.columns

@@ -108,10 +108,14 @@ def compact_keyed_topic(spark: SparkSession, tables_dir: str, topic: str = PAGE_
     )
 
 
+# Epoch milliseconds of the years 1 to 9999; a time in another unit lies outside and names no hour.
+READABLE_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def service_health_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heartbeats, failures and unknown states per service and UTC hour of the beat's own time."""
     recs = topic_records(spark, archive_of(tables_dir), HEARTBEAT_TOPIC)
-    beats = decode_records(recs, HEARTBEAT_SCHEMA).where(F.col("service").isNotNull() & F.col("ts").isNotNull())
+    beats = decode_records(recs, HEARTBEAT_SCHEMA).where(F.col("service").isNotNull() & F.col("ts").between(*READABLE_MILLIS))
     hour = utc_trunc(F.timestamp_millis(F.col("ts")), MICROS_PER_HOUR)
     return beats.groupBy("service", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("beats"),

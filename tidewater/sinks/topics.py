@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,9 +38,24 @@ def to_envelope(values: DataFrame, topic: str, partitions: int, base_offset: int
     )
 
 
-def write_topic(values: DataFrame, sink: TopicSink, base_offset: int = 0) -> None:
-    """Publish one keyless message per row of ``values`` (column ``value``, text or bytes)."""
+def next_offset(spark: SparkSession, sink: TopicSink) -> int:
+    """One more than the highest offset that the sink's archive holds for its topic; 0 for a new archive."""
+    try:
+        stored = spark.read.parquet(sink.archive_path)
+    except AnalysisException:  # no archive yet
+        return 0
+    highest = stored.where(F.col("topic") == sink.topic).agg(F.max("offset")).first()[0]
+    return 0 if highest is None else highest + 1
+
+
+def write_topic(values: DataFrame, sink: TopicSink, base_offset: int | None = None) -> None:
+    """Publish one keyless message per row of ``values`` (column ``value``, text or bytes).
+
+    In an archive, offsets go on after the highest one stored, or start at ``base_offset`` if given.
+    """
     if sink.archive_path is not None:
+        if base_offset is None:
+            base_offset = next_offset(values.sparkSession, sink)
         to_envelope(values, sink.topic, sink.partitions, base_offset).write.mode("append").parquet(sink.archive_path)
         return
     if not sink.bootstrap_servers:

@@ -64,14 +64,14 @@ def _text(value) -> str | None:
         return None
     if isinstance(value, str):
         return value
-    return json.dumps(value)
+    return json.dumps(value, default=str)
 
 
 def check_config(body: str) -> tuple[str | None, SourceConfig | None]:
     """``(error, None)`` for the first failed check of a YAML body, else ``(None, config)``."""
     try:
         root = yaml.safe_load(body)
-    except yaml.YAMLError:
+    except (yaml.YAMLError, ValueError):  # ValueError: an impossible date
         root = None
     if not isinstance(root, dict) or "data_sources" not in root:
         return MISSING_DATA_SOURCES, None

@@ -10,12 +10,16 @@ from pyspark.sql.types import StructType
 from tidewater.functions.text import strip_one_cr
 
 # CSV options that keep values exactly: no trimming of outer spaces, quotes
-# doubled inside quoted fields, and nulls spelt \N so they differ from "".
+# doubled inside quoted fields, line breaks inside quotes, and a null spelt as
+# U+FFFF, which Unicode bars from texts. With quoted line breaks a file is read by
+# one task, so large tables should come in several files.
 EXACT_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
-    "nullValue": "\\N",
+    "lineSep": "\n",
+    "multiLine": "true",
+    "nullValue": "\uffff",
 }
 
 
