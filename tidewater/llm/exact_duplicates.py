@@ -36,14 +36,26 @@ def sha256(text: Column) -> Column:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started inside keep their state in RocksDB; the session's own setting comes back after."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, ROCKSDB)
+    """Let queries started inside keep their state in RocksDB, and close it after each batch.
+
+    Closing frees the executors' local copies; the checkpoint holds the state. The session's own settings
+    come back after.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_digest_index(arrivals: DataFrame, log_path: str, checkpoint: str, until_idle: bool = True) -> StreamingQuery:
