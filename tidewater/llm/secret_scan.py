@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.words import text_sample
 from tidewater.sources.tables import read_table
 from tidewater.workspace import ship_with_udfs
 
@@ -97,10 +98,8 @@ def labelled_strings(docs: DataFrame) -> tuple[list[str], list[int]]:
     The sample has about ``SAMPLE_ROWS`` texts with ``SAMPLE_CHARS`` characters at most. Identifiers are the
     longest tokens without a digit, since those are what a random string could be confused with.
     """
-    n, chars = docs.agg(F.count("text"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
-    share = min(1.0, SAMPLE_ROWS / max(n, 1), SAMPLE_CHARS / max(chars, 1))
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text").toPandas()
-    words = {w for t in drawn["text"] if t for w in re.findall(r"[A-Za-z_-]{6,}", t)}
+    sample = text_sample(docs, SAMPLE_ROWS, SAMPLE_CHARS).select("text").toPandas()
+    words = {w for t in sample["text"] for w in re.findall(r"[A-Za-z_-]{6,}", t)}
     plain = sorted(words, key=lambda w: (-len(w), w))[:20_000]
     strange = random_strings(max(2_000, len(plain)))
     return strange + plain, [1] * len(strange) + [0] * len(plain)
