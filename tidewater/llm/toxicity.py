@@ -54,7 +54,8 @@ PREFIXES = range(4, 9)
 
 
 def word_features(word: str) -> list[str]:
-    """``word`` and its beginnings of 4 to 8 characters, marked with ``*``."""
+    """``word`` in lower case and its beginnings of 4 to 8 characters, marked with ``*``."""
+    word = word.lower()
     return [word, *(f"{word[:n]}*" for n in PREFIXES if len(word) >= n)]
 
 
