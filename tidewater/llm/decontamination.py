@@ -11,7 +11,7 @@ offsets of the original text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import pandas as pd
@@ -71,13 +71,18 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[
             first = before - folded.count(" ", start, at)
         runs.append((first, first + n - 1))
         items.update(ids)
+    return len(words), merge_runs(runs), items
+
+
+def merge_runs(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``runs`` of words (first and last) in order, with overlapping and adjoining ones joined."""
     merged: list[tuple[int, int]] = []
     for first, last in sorted(runs):
         if merged and first <= merged[-1][1] + 1:
             merged[-1] = (merged[-1][0], max(merged[-1][1], last))
         else:
             merged.append((first, last))
-    return len(words), merged, items
+    return merged
 
 
 def text_spans(text: str, runs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -128,7 +133,7 @@ def _scanner(block: list[tuple[str | None, str | None]], size: int):
             if earlier is not None:
                 old = earlier[i]
                 items |= set(old["items"])
-                runs = sorted({*runs, *((r["first"], r["last"]) for r in old["words"])})
+                runs = merge_runs([*runs, *((r["first"], r["last"]) for r in old["words"])])
             rows.append((n, runs, text_spans(text, runs) if runs else [], sorted(items)))
         return pd.DataFrame(rows, columns=["n_words", "words", "spans", "items"])
 
