@@ -59,7 +59,7 @@ def brute_force_field_kinds(path):
 
 
 # The JSON kinds each declared type of the test configs decodes from.
-FITS = {"int": {"integer"}, "bigint": {"integer"}, "string": {"string"}, "boolean": {"boolean"}, "timestamp": {"string"}}
+FITS = {"int": {"integer"}, "bigint": {"integer"}, "string": set(KINDS.values()), "boolean": {"boolean"}, "timestamp": {"string"}}
 
 
 def fits(declared, kind):

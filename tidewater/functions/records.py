@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+    VariantType,
+)
 
 CORRUPT_FIELD = "_corrupt_record"
 
@@ -20,22 +32,56 @@ def readable_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _fitting_kinds(kind: DataType) -> str | None:
+    """Pattern of the JSON kinds that fit a field of type ``kind``; None where the JSON reader checks it itself."""
+    if isinstance(kind, (DecimalType, DoubleType, FloatType)):
+        return "BIGINT|DECIMAL.*|FLOAT|DOUBLE"
+    return "STRING" if isinstance(kind, (TimestampType, TimestampNTZType, DateType)) else None
+
+
+def _decoded(value: Column, schema: str) -> Column:
+    """Struct of the payload's fields and ``_corrupt_record``, the text of a payload that did not parse cleanly.
+
+    The JSON reader takes quoted decimals for numbers and bare numbers for times. Fields of these types are
+    read as variants, which keep the two apart; this costs time, so other fields are read directly.
+    """
+    fields = schema_of(schema).fields
+    kinds = {f.name: _fitting_kinds(f.dataType) for f in fields}
+    read = StructType([StructField(f.name, VariantType() if kinds[f.name] else f.dataType) for f in fields])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+    text = payload_text(value)
+    parsed = F.from_json(text, read.add(CORRUPT_FIELD, StringType()), options)
+
+    if not any(kinds.values()):
+        return parsed
+    columns, misfit = [], F.lit(False)
+    for f in fields:
+        member = parsed[f.name]
+        if kinds[f.name]:
+            fits = F.schema_of_variant(member).rlike(f"^(?:{kinds[f.name]})$")
+            given = member.isNotNull() & ~F.is_variant_null(member)
+            member = F.when(fits, F.try_variant_get(member, "$", f.dataType.simpleString()))
+            misfit = misfit | (given & member.isNull())
+        columns.append(member.alias(f.name))
+    corrupt = F.coalesce(parsed[CORRUPT_FIELD], F.when(misfit, text))
+    return F.when(parsed.isNotNull(), F.struct(*columns, corrupt.alias(CORRUPT_FIELD)))
+
+
 def decode_json(value: Column, schema: str) -> Column:
     """Struct of the payload parsed by the DDL ``schema``, leniently, one struct per message.
 
     A payload that is not a JSON object gives a struct of nulls; a member that
-    does not fit its type nulls only that field; unknown members are ignored;
+    does not fit its type, such as a quoted number, nulls only that field;
+    unknown members are ignored;
     single quotes are accepted and text after the first object is ignored.
     """
-    return F.from_json(payload_text(value), schema)
+    return _decoded(value, schema)
 
 
 def decode_json_checked(value: Column, schema: str) -> Column:
-    """Like :func:`decode_json`, with a ``_corrupt_record`` field holding the text of any payload
+    """Like :func:`decode_json`, for callers that read the ``_corrupt_record`` field: the text of any payload
     that did not parse cleanly (not an object, or a member of the wrong type)."""
-    checked = schema_of(schema).add(CORRUPT_FIELD, StringType())
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    return F.from_json(payload_text(value), checked, options)
+    return _decoded(value, schema)
 
 
 def schema_fields(schema: str) -> str:

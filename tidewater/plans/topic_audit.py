@@ -85,6 +85,8 @@ def accepted_kinds(spark_type: str) -> list[str]:
         return ["array"]
     if t.startswith("struct") or t.startswith("map"):
         return ["object"]
+    if t == "string":  # other values are kept as their JSON text
+        return ["string", "integer", "number", "boolean", "array", "object"]
     return ["string"]
 
 

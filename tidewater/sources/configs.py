@@ -11,7 +11,8 @@ message, in this order; the first failure is the file's error:
 
 ``starting_offsets`` defaults to ``earliest``. ``source_type`` picks the
 reader: ``kafka`` (the default) subscribes to a broker, ``archive`` reads a
-Parquet archive of broker records with the same envelope columns.
+Parquet archive of broker records with the same envelope columns, whose path
+stands in ``bootstrap_servers``.
 """
 
 from __future__ import annotations

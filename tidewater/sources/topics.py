@@ -114,7 +114,8 @@ def read_topic(
 ) -> DataFrame:
     """Records of the configured topic from its starting offsets, in the envelope schema.
 
-    With ``archive_path`` the records come from a Parquet archive, the topic and
+    With ``archive_path``, or a config of source type ``archive``, whose servers
+    are the archive's path, the records come from a Parquet archive, the topic and
     starting offsets applied as filters that Spark pushes into the scan;
     otherwise from the broker through the Kafka connector, which must be on the
     classpath (``org.apache.spark:spark-sql-kafka-0-10_2.13``). Batch reads
@@ -123,6 +124,10 @@ def read_topic(
     """
     if not streaming:
         refuse_latest_for_batch(config)
+    if config.source_type not in ("kafka", "archive"):
+        raise ValueError(f"unknown source_type {config.source_type!r}: it is kafka or archive")
+    if archive_path is None and config.source_type == "archive":
+        archive_path = config.bootstrap_servers
     if archive_path is None:
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**kafka_options(config, max_offsets_per_trigger)).load()
