@@ -3,12 +3,13 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
-from tidewater.llm.near_duplicates import aligned_share, drop_near_duplicates, near_duplicate_classes
+from tidewater.llm.near_duplicates import OrderMinHash, aligned_share, drop_near_duplicates, near_duplicate_classes
 from tidewater.llm.packing import best_fit, pack
 
 DOC = "doc_id BIGINT, text STRING, source STRING, kept STRING"
@@ -80,6 +81,14 @@ def test_near_duplicates_join_edited_texts_only(spark):
     assert got == want | {1000: 1000, 1001: 1000, 1002: 1002, 1003: 1003, 1004: 1003, None: None}
 
 
+def test_near_duplicates_are_found_behind_an_unlike_first_text(spark, monkeypatch):
+    # one sketch for all texts: the first one is like neither of the two that belong together
+    monkeypatch.setattr(OrderMinHash, "sketch", lambda self, folded: np.zeros(1, np.int64))
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, "something else"), (2, text), (3, f"{text} more")], "doc_id BIGINT, text STRING")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {1: 1, 2: 2, 3: 2}
+
+
 def test_near_duplicates_drop_all_but_the_first(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(1, text, "s", "x"), (2, f"{text} more", "s", "y"), (None, text, "s", "z")], DOC)
