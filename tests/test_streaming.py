@@ -1,6 +1,7 @@
 import datetime
 import json
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,16 @@ def test_ingest_stream_restarts_without_loss_or_repeats(spark, tmp_dir):
     assert sum(1 for r in rows if tuple(r) == (None, None, None)) == 1
 
 
+def test_changed_starting_offsets_do_not_touch_a_running_stream(spark, tmp_dir):
+    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
+    first = replace(CONFIG, starting_offsets=json.dumps({TOPIC: {"0": 1}}))
+    later = replace(CONFIG, starting_offsets=json.dumps({TOPIC: {"0": 9}}))
+    land(spark, [record(0, i, event(i, "login", None)) for i in range(3)], landing)
+    assert sing.ingest_until_idle(spark, first, out, archive_path=landing) == 2
+    land(spark, [record(0, 3, event(3, "login", None))], landing)
+    assert sing.ingest_until_idle(spark, later, out, archive_path=landing) == 3
+
+
 def test_ingest_stream_refuses_a_new_checkpoint_over_its_output(spark, tmp_dir):
     landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
     land(spark, [record(0, 0, event(1, "login", at(10, 0)))], landing)

@@ -13,14 +13,15 @@ texts are not shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.bundles import ITEM_LIMIT, block_length, block_text, body_length, pack_bundles
+from tidewater.operators.components import components
 from tidewater.operators.ignore_rules import matching_lines, normalized_path, pattern_lines, with_ignore_rule
 from tidewater.operators.quantiles import exact_median
 from tidewater.sources.tables import read_table
-from tidewater.workspace import broadcast_if_small, cut_lineage
+from tidewater.workspace import broadcast_if_small, materialized
 
 # change_requests rows that may be broadcast to the file side; more use a shuffle join.
 MAX_BROADCAST_CHANGES = 2_000_000
@@ -194,45 +195,61 @@ def file_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cochange_file_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of files changed together; each labelled by its smallest filename.
 
-    The graph is kept bipartite (file - change - file) so a change with many
-    files adds one edge per file, not one per pair. Labels spread by repeated
-    minimum: a change takes the smallest label of its files, a file the
-    smallest label of its changes, until no label moves. Each round's labels
-    are checkpointed to the shared checkpoint folder, so plans stay short and
-    a lost executor costs one round at most.
+    Each file is linked with the smallest file of every change it is in, so a
+    change with many files adds one link per file, not one per pair.
     """
-    edges = cut_lineage(
+    files = materialized(
         with_change(
-            read_table(spark, tables_dir, "change_files").select("change_id", "filename"),
+            read_table(spark, tables_dir, "change_files").select("change_id", "filename").distinct(),
             read_table(spark, tables_dir, "change_requests"),
             ["repo"],
-        )
-        .select("repo", "filename", "change_id")
-        .distinct()
+        ).select("change_id", F.struct("repo", "filename").alias("file")),
+        "changed-files",
     )
-    labels = cut_lineage(edges.select("repo", "filename").distinct().withColumn("label", F.col("filename")))
-    while True:
-        change_labels = (
-            edges.join(labels, ["repo", "filename"]).groupBy("change_id").agg(F.min("label").alias("clabel"))
-        )
-        offered = edges.join(change_labels, "change_id").groupBy("repo", "filename").agg(
-            F.min("clabel").alias("offer")
-        )
-        updated = labels.join(offered, ["repo", "filename"], "left").select(
-            "repo",
-            "filename",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
-        )
-        updated = cut_lineage(updated)
-        if updated.where(F.col("moved")).limit(1).count() == 0:
-            labels = updated.drop("moved")
-            break
-        labels = updated.drop("moved")
-    sizes = labels.groupBy("repo", "label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, ["repo", "label"]).select(
-        "repo", "filename", F.col("label").alias("component"), F.col("size").cast("long")
+    smallest = files.groupBy("change_id").agg(F.min("file").alias("b"))
+    roots = components(files.join(smallest, "change_id").select(F.col("file").alias("a"), "b"))
+    labels = materialized(
+        files.select("file").distinct().join(roots, F.col("file") == F.col("node"), "left").select(
+            "file.repo", "file.filename", F.coalesce("root.filename", "file.filename").alias("component")
+        ),
+        "file-components",
+    )
+    sizes = labels.groupBy("repo", "component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, ["repo", "component"]).select("repo", "filename", "component", "size")
+
+
+def suggest_reviewers(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Up to ``k`` reviewers for each open change: the authors with most merged changes in its folders.
+
+    An author scores one point for each merged change in each folder that the open change touches. Changes
+    that touch the same folders share one ranking, so a folder that most changes touch is ranked once.
+    """
+    folder = F.regexp_extract("filename", r"(?s)^(.*)/", 1)
+    folders = read_table(spark, tables_dir, "change_files").select("change_id", folder.alias("folder")).distinct()
+    changes = read_table(spark, tables_dir, "change_requests").select("change_id", "repo", "author", "state").distinct()
+    touched = materialized(changes.where("state IN ('merged', 'open')").join(folders, "change_id"), "touched-folders")
+    experience = touched.where("state = 'merged' AND author IS NOT NULL").groupBy("repo", "folder", "author").agg(
+        F.count("*").alias("merged")
+    )
+    opened = touched.where("state = 'open'").groupBy("change_id", "repo", "author").agg(
+        F.array_sort(F.collect_set("folder")).alias("folders")
     )
+    places = opened.select("repo", "folders").distinct()
+    scores = (
+        places.withColumn("folder", F.explode("folders"))
+        .join(experience, ["repo", "folder"])
+        .groupBy("repo", "folders", F.col("author").alias("reviewer"))
+        .agg(F.sum("merged").alias("score"))
+    )
+
+    def best_first(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "reviewer"))
+
+    # One more than needed, as the change's own author drops out.
+    best = scores.withColumn("place", best_first("repo", "folders")).where(F.col("place") <= k + 1)
+    others = opened.join(best, ["repo", "folders"]).where(~F.col("author").eqNullSafe(F.col("reviewer")))
+    ranked = others.withColumn("rank", best_first("change_id")).where(F.col("rank") <= k)
+    return ranked.select("change_id", "rank", "reviewer", "score")
 
 
 def ignore_rule_usage(spark: SparkSession, tables_dir: str) -> DataFrame:

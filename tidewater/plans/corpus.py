@@ -19,6 +19,7 @@ from tidewater.operators.tokens import bigrams, count_tokens, explode_tokens, to
 from tidewater.sinks.files import write_csv
 from tidewater.sources.files import read_csv, read_lines
 from tidewater.sources.tables import read_table
+from tidewater.workspace import materialized
 
 COUNT_SCHEMA = "word STRING, count BIGINT"
 
@@ -110,7 +111,7 @@ def tf_idf_top_terms(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     file is never summed in one task. The per-file top-k is a ``row_number``
     filter, which Spark turns into a partial top-k before the shuffle.
     """
-    per_file = word_count_per_file(spark, tables_dir)
+    per_file = materialized(word_count_per_file(spark, tables_dir), "words-per-file")
     file_tokens = per_file.groupBy("file_name").agg(F.sum("count").alias("file_tokens"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = file_tokens.count()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.jsonlines import REJECTED, VALID, check_json_line
@@ -30,11 +30,26 @@ REPLAY_TOPIC = "user-events-json"
 def read_jsonl_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of JSON Lines files: ``file_name, line_no, line`` (1-based, line without its line feed).
 
-    Each file is read whole and split at line feeds, so line numbers are exact;
-    a missing file fails the read.
+    Large files are read by several tasks. Lines are numbered within each split
+    first, and the lines of earlier splits are then added, so line numbers are
+    exact. A byte order mark at the start of a file is not part of its first
+    line. A missing file fails the read.
     """
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-    return split_file_lines(files)
+    read = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
+    lines = materialized(
+        read.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line"),
+        ),
+        "json-lines",
+    )
+    splits = lines.groupBy("file_name", "split").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")
+    numbered = lines.join(splits.select("file_name", "split", shift.alias("shift")), ["file_name", "split"])
+    return numbered.select("file_name", (F.col("id") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def split_file_lines(files: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.jsonlines import check_json_line
 from tidewater.functions.records import payload_text, schema_of
-from tidewater.plans.topic_reports import archive_records
+from tidewater.plans.topic_reports import archive_positions, archive_records
 from tidewater.sources.configs import validate_source_configs
 
 
@@ -53,10 +53,10 @@ def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``skew`` is the partition's records over the mean records per partition of
     its topic; 1 is an even spread. The window runs over one row per partition.
     """
-    recs = archive_records(spark, tables_dir)
+    recs = archive_positions(spark, tables_dir)
     parts = recs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
     )
     topic = Window.partitionBy("topic")
     total = F.sum("records").over(topic)

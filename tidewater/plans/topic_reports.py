@@ -25,6 +25,7 @@ from tidewater.functions.timestamps import (
 from tidewater.operators.sessions import number_sessions
 from tidewater.plans.ingestion import archive_of, decode_records, user_events_typed
 from tidewater.sources.topics import ENVELOPE_SCHEMA, RECORD_KEY, topic_records
+from tidewater.workspace import materialized
 
 USER_EVENTS_TOPIC = "acct.user-events"
 PAGE_VIEWS_TOPIC = "web.page-views"
@@ -49,6 +50,21 @@ def archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def archive_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of the archive by position and time, with ``bytes`` (null for a tombstone) and ``keyed``.
+
+    Payloads are reduced to their length in the scan, so removing archive repeats shuffles no payload.
+    """
+    records = spark.read.schema(ENVELOPE_SCHEMA).parquet(archive_of(tables_dir))
+    sizes = records.select(
+        *RECORD_KEY,
+        "timestamp",
+        F.octet_length("value").cast("long").alias("bytes"),
+        F.col("key").isNotNull().alias("keyed"),
+    )
+    return sizes.dropDuplicates(list(RECORD_KEY))
+
+
 def page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded page views with their position and broker time."""
     records = topic_records(spark, archive_of(tables_dir), PAGE_VIEWS_TOPIC)
@@ -57,14 +73,14 @@ def page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: offset range, records, gaps, time range and tombstones."""
-    recs = archive_records(spark, tables_dir)
+    recs = archive_positions(spark, tables_dir)
     agg = recs.groupBy("topic", "partition").agg(
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
-        F.sum(F.col("value").isNull().cast("long")).alias("tombstones"),
+        F.count_if(F.col("bytes").isNull()).alias("tombstones"),
     )
     return agg.select(
         "topic",
@@ -81,11 +97,11 @@ def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, payload bytes and keyed records per topic partition and UTC hour."""
-    recs = archive_records(spark, tables_dir)
+    recs = archive_positions(spark, tables_dir)
     return recs.groupBy("topic", "partition", utc_trunc(F.col("timestamp"), MICROS_PER_HOUR).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("bytes"),
-        F.count("key").alias("keyed"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
+        F.count_if("keyed").alias("keyed"),
     )
 
 
@@ -181,7 +197,8 @@ def event_lateness_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of each user's events, split at gaps of more than 30 minutes of event time."""
-    ev = user_events_typed(spark, tables_dir).select("user_id", "event_type", "event_time")
+    events = user_events_typed(spark, tables_dir).select("user_id", "event_type", "event_time")
+    ev = materialized(events, "typed-events")  # numbering sessions reads the events twice
     numbered = number_sessions(ev, "user_id", "event_time", SESSION_GAP_MICROS)
     return numbered.groupBy("user_id", "session").agg(
         F.min("event_time").alias("session_start"),

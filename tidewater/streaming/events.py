@@ -1,9 +1,9 @@
 """Event-time analytics of the user-event topic as streams.
 
-* Per-minute counts keep one state row per (minute, event type) with no
-  watermark, so late events still update their minute and every record counts.
-  Distinct users are exact: the state holds the set of users of each minute and
-  type, which is bounded by the users active in that minute.
+* Per-minute counts keep one small state row per (minute, event type, user) with
+  no watermark, so late events still update their minute and every record
+  counts. Minutes are added up on reading, which makes distinct users exact
+  without ever holding the users of a busy minute in one row.
 * Windowed counts with a watermark drop events that arrive more than the
   allowed delay behind the latest event time seen, and free the state of
   closed windows.
@@ -21,8 +21,8 @@ from tidewater.plans.ingestion import typed_user_events
 from tidewater.streaming.control import with_trigger
 from tidewater.streaming.updates import UpdateLog, latest_rows
 
-MINUTE_COUNTS_KEYS = ("minute", "event_type")
-MINUTE_COUNTS_SCHEMA = "minute TIMESTAMP, event_type STRING, events BIGINT, users BIGINT"
+MINUTE_COUNTS_KEYS = ("minute", "event_type", "user_id")
+MINUTE_COUNTS_SCHEMA = "minute TIMESTAMP, event_type STRING, user_id INT, events BIGINT"
 WINDOW_COUNTS_KEYS = ("window_start", "window_end", "event_type")
 WINDOW_COUNTS_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, event_type STRING, events BIGINT"
 SESSION_SCHEMA = "user_id INT, session_start TIMESTAMP, session_end TIMESTAMP, events BIGINT, logins BIGINT"
@@ -34,7 +34,7 @@ def user_event_stream(records: DataFrame, topic: str) -> DataFrame:
 
 
 def minute_counts(events: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
-    """Events and distinct users per UTC minute and event type; events without a time are left out.
+    """Events per UTC minute, event type and user; events without a time are left out.
 
     With no ``allowed_lateness`` every event counts, however late, and the
     state of every minute is kept. With one (for example ``"6 hours"``) the
@@ -45,10 +45,10 @@ def minute_counts(events: DataFrame, allowed_lateness: str | None = None) -> Dat
     if allowed_lateness is not None:
         timed = timed.withWatermark("event_time", allowed_lateness)
     # Grouping on the window itself lets the watermark drop late rows and free closed minutes.
-    counts = timed.groupBy(F.window("event_time", "1 minute").alias("w"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"), F.size(F.collect_set("user_id")).cast("long").alias("users")
+    counts = timed.groupBy(F.window("event_time", "1 minute").alias("w"), "event_type", "user_id").agg(
+        F.count(F.lit(1)).alias("events")
     )
-    return counts.select(F.col("w.start").alias("minute"), "event_type", "events", "users")
+    return counts.select(F.col("w.start").alias("minute"), "event_type", "user_id", "events")
 
 
 def start_minute_counts(
@@ -71,7 +71,11 @@ def start_minute_counts(
 
 
 def current_minute_counts(spark: SparkSession, log_dir: str) -> DataFrame:
-    return latest_rows(spark, log_dir, MINUTE_COUNTS_KEYS, MINUTE_COUNTS_SCHEMA)
+    """Events and distinct users per minute and event type, from the log of :func:`start_minute_counts`."""
+    per_user = latest_rows(spark, log_dir, MINUTE_COUNTS_KEYS, MINUTE_COUNTS_SCHEMA)
+    return per_user.groupBy("minute", "event_type").agg(
+        F.sum("events").alias("events"), F.count("user_id").alias("users")
+    )
 
 
 def windowed_counts(events: DataFrame, window: str = "10 minutes", watermark: str = "1 hour") -> DataFrame:

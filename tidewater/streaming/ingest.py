@@ -9,12 +9,14 @@ half-written batch and a batch run again after a failure is not listed twice.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.records import schema_of
 from tidewater.plans.ingestion import JSON_TIME_OPTIONS, decode_records
-from tidewater.sinks.guards import refuse_new_checkpoint_over_sink
+from tidewater.sinks.guards import path_exists, refuse_new_checkpoint_over_sink
 from tidewater.sources.configs import SourceConfig
 from tidewater.sources.files import read_json
 from tidewater.sources.topics import read_topic
@@ -28,6 +30,19 @@ def checkpoint_of(output_dir: str) -> str:
     return f"{output_dir.rstrip('/')}/{CHECKPOINT_SUBDIR}"
 
 
+def first_starting_offsets(spark: SparkSession, config: SourceConfig, checkpoint: str) -> str:
+    """The starting offsets of the stream's first run, kept in its checkpoint.
+
+    An archive has no positions of its own to go on from, so its reader applies them on every run; a
+    configuration changed since then must not leave out records.
+    """
+    kept = f"{checkpoint}/starting-offsets"
+    if path_exists(spark, f"{checkpoint}/offsets") and path_exists(spark, kept):
+        return spark.read.schema("value STRING").parquet(kept).first()["value"]
+    spark.createDataFrame([(config.starting_offsets,)], "value STRING").write.mode("overwrite").parquet(kept)
+    return config.starting_offsets
+
+
 def start_ingest_stream(
     spark: SparkSession,
     config: SourceConfig,
@@ -47,6 +62,8 @@ def start_ingest_stream(
     """
     checkpoint = checkpoint_of(output_dir)
     refuse_new_checkpoint_over_sink(spark, output_dir, checkpoint)
+    if archive_path is not None or config.source_type == "archive":
+        config = replace(config, starting_offsets=first_starting_offsets(spark, config, checkpoint))
     records = read_topic(
         spark,
         config,

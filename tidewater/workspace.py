@@ -4,6 +4,8 @@ Jobs that write and then read back need a folder every executor can see. We use
 the session's checkpoint directory (``spark.checkpoint.dir``), which a cluster
 points at shared storage. Only a local-mode session without that setting gets a
 fresh temporary folder, because there every task runs on this machine anyway.
+All folders of one run lie in one folder of its own, which is removed when the
+driver process ends.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_RUN = uuid.uuid4().hex[:12]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if a local session lacks one."""
     sc = spark.sparkContext
@@ -37,10 +42,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder.
 
     The folder itself is not created; writers create it. Each call gives a new
-    path, so concurrent runs never share output.
+    path, so concurrent runs never share output. It lasts as long as the driver
+    process; results to keep belong in a folder of the caller's.
     """
-    root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/tidewater/{name}-{uuid.uuid4().hex[:12]}"
+    own = f"{checkpoint_root(spark).rstrip('/')}/tidewater-{_RUN}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{own}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialized(df: DataFrame, name: str) -> DataFrame:
