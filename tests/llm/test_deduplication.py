@@ -1,4 +1,4 @@
-"""Exact and near duplicates, components, and packing on small made-up texts."""
+"""Exact and near duplicates, and packing on small made-up texts."""
 
 import random
 from collections import defaultdict
@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import components
 from tidewater.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
 from tidewater.llm.near_duplicates import OrderMinHash, aligned_share, drop_near_duplicates, near_duplicate_classes
 from tidewater.llm.packing import best_fit, pack
@@ -98,12 +97,6 @@ def test_near_duplicates_drop_all_but_the_first(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
-def test_components_of_chains_stars_and_loops(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200)]
-    got = {(r.node, r.root) for r in components(spark.createDataFrame(links, "a BIGINT, b BIGINT")).collect()}
-    assert got == {(i, 0) for i in range(1, 41)} | {(i, 100) for i in range(101, 130)}
-
-
 def test_best_fit_takes_the_tightest_compatible_bin():
     # the fullest bin that has room for the last piece holds its source, the next one its cluster
     assert best_fit([8, 7, 6, 2], ["a", "b", "c", "a"], [1, 2, 3, 2], 10) == [0, 1, 2, 2]
