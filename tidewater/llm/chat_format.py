@@ -106,7 +106,7 @@ def format_conversations(turns: DataFrame, tokenizer: str, trained_role: str = T
         encoder, _ = _tokenizer(tokenizer)
         for roles, texts in batches:
             role_ids, text_ids = (
-                [e.ids for e in encoder.encode_batch(list(x), add_special_tokens=False)]
+                [np.array(encoder.encode(t, add_special_tokens=False).ids, np.int32) for t in x]
                 for x in ([escape(r, role=True) for r in roles], [escape(t) for t in texts])
             )
             yield pd.DataFrame({"role_ids": role_ids, "text_ids": text_ids})
