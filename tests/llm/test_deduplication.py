@@ -39,6 +39,21 @@ def test_dropping_keeps_columns_and_one_text_each(spark):
     assert sorted(tuple(r) for r in left.collect()) == [(2, "a", "t", "y"), (3, "b", None, None)]
 
 
+def test_dropping_exact_copies_decides_by_row(spark):
+    # id 1 stands for two texts, one of them a copy; the other rows repeat an id and a text, or have no id
+    rows = [(1, "a", "s", "x"), (1, "only here", "s", "x"), (2, "a", "s", "x")]
+    rows += [(3, "b", "s", "x")] * 3 + [(None, "b", "s", "x"), (None, "c", "s", "x"), (None, "c", "s", "x")]
+    left = drop_exact_duplicates(spark, spark.createDataFrame(rows, DOC), "").collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [("a", 2), ("b", 3), ("c", None), ("only here", 1)]
+
+
+def test_dropping_near_copies_decides_by_row(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(50)) for w in "vw")
+    rows = [(5, f"{text} more", "s", "x"), (5, other, "s", "x"), (4, text, "s", "x"), (4, text, "s", "x")]
+    left = drop_near_duplicates(spark, spark.createDataFrame(rows, DOC), "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(4, text), (5, other)]
+
+
 def _brute_share(a, b):
     row = [0] * (len(b) + 1)
     for x in a:

@@ -79,9 +79,14 @@ def mark_exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] =
     ``doc_id`` stays, a null id being the smallest; of repeated rows one stays. Other columns are left out.
     If different texts are found under one digest, the whole texts take the place of the digests.
     """
-    arrivals, groups = _index(docs, digest)
+    return _marked_places(docs, F.monotonically_increasing_id(), digest).drop("place")
+
+
+def _marked_places(docs: DataFrame, place: Column, digest: Callable[[Column], Column]) -> DataFrame:
+    """The marks of all rows, with ``place``, which numbers the rows of ``docs``."""
+    arrivals, groups = _index(docs, place, digest)
     if _digests_clash(docs, groups, digest):
-        arrivals, groups = _index(docs, lambda text: text)
+        arrivals, groups = _index(docs, place, lambda text: text)
         arrivals, groups = (rows.withColumnRenamed("digest", "whole") for rows in (arrivals, groups))
         return _marked(arrivals, groups, "whole").withColumn("digest", digest(F.col("whole"))).drop("whole")
     return _marked(arrivals, groups, "digest")
@@ -94,19 +99,20 @@ def _marked(arrivals: DataFrame, groups: DataFrame, key: str) -> DataFrame:
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
         (F.col("place") == F.col("keeper.place")).alias("kept"),
+        "place",
     )
 
 
-def _text_with_digest(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+def _text_with_digest(docs: DataFrame, digest: Callable[[Column], Column], *more: Column) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", digest(text).alias("digest"), text.alias("text"))
+    return docs.select("doc_id", digest(text).alias("digest"), text.alias("text"), *more)
 
 
-def _index(docs: DataFrame, digest: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
+def _index(docs: DataFrame, place: Column, digest: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
     """The arrivals (digest, doc_id, place) of ``docs``, and the index that the stream of them has built."""
     spark = docs.sparkSession
     path = fresh_dir(spark, "arrivals")
-    rows = _text_with_digest(docs, digest).select("digest", "doc_id", F.monotonically_increasing_id().alias("place"))
+    rows = _text_with_digest(docs, digest, place.alias("place")).select("digest", "doc_id", "place")
     rows.write.parquet(path)
     arrivals = spark.read.schema(rows.schema).parquet(path)
     schema = f"digest STRING, keeper STRUCT<doc_id: {rows.schema['doc_id'].dataType.simpleString()}, place: BIGINT>, group_size BIGINT"
@@ -127,6 +133,7 @@ def _digests_clash(docs: DataFrame, groups: DataFrame, digest: Callable[[Column]
     keeper = repeated.select("digest", F.col("keeper.doc_id").alias("keep_id"))
     same = (F.col("t.digest") == F.col("k.digest")) & F.col("t.doc_id").eqNullSafe(F.col("k.keep_id"))
     kept = texts.alias("t").join(keeper.alias("k"), same).select("t.digest", F.col("t.text").alias("kept_text"))
+    kept = kept.dropDuplicates(["digest"])  # repeated rows share the kept id
     return not texts.join(kept, "digest").where("text <> kept_text").isEmpty()
 
 
@@ -137,10 +144,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each distinct text, the one with the largest id, with the columns as they were.
+    """One row of each distinct text, the one marked as kept, with the columns as they were.
 
-    A row that repeats both id and text of another stays beside it; ids are expected to be unique here.
+    Rows are told apart by a number written with them, so ids may be repeated, shared by texts, or null.
     """
-    marked = mark_exact_duplicates(docs)
-    dropped = materialized(marked.where("NOT kept AND NOT doc_id <=> keep_id").select("doc_id"), "dropped")
-    return without(docs, dropped, "doc_id")
+    numbered = materialized(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    marked = _marked_places(numbered, F.col("_row"), sha256)
+    dropped = materialized(marked.where("NOT kept").select(F.col("place").alias("_row")), "dropped")
+    return without(numbered, dropped, "_row").drop("_row")
