@@ -103,6 +103,15 @@ def test_near_duplicates_are_found_behind_an_unlike_first_text(spark, monkeypatc
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {1: 1, 2: 2, 3: 2}
 
 
+def test_near_duplicates_are_found_between_unlike_texts(spark, monkeypatch):
+    # one sketch for all texts: neither the first nor the last is like any of the pairs between them
+    monkeypatch.setattr(OrderMinHash, "sketch", lambda self, folded: np.zeros(1, np.int64))
+    texts = [" ".join(f"{w}{i}" for i in range(50)) for w in "abcdef"]
+    rows = [(10 * i, t) for i, t in enumerate(texts)] + [(10 * i + 1, f"{t} more") for i, t in enumerate(texts) if 0 < i < 5]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 10 for i, _ in rows}
+
+
 def test_near_duplicates_drop_all_but_the_first(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(1, text, "s", "x"), (2, f"{text} more", "s", "y"), (None, text, "s", "z")], DOC)
