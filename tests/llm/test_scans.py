@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import drop_contaminated, find_items, hit_words
-from tidewater.llm.license_scan import PHRASES, with_licenses
+from tidewater.llm.license_scan import LICENSES, PHRASES, with_licenses
 from tidewater.llm.secret_scan import find_secrets, likelihood_ratio, random_strings, with_secrets
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -72,6 +72,29 @@ def test_license_phrases_equal_a_search_and_overlaps_are_resolved(spark):
     assert "apache" not in {d.label for d in with_licenses(one).first().licenses.detections}
 
 
+def _alternatives(pattern):
+    """Every text that ``pattern`` stands for, with gaps left empty."""
+    pattern = pattern.replace(".{0,40}", "").replace(".{0,20}", "").replace("[1-4]", "(?:1|4)").replace("[123]", "(?:1|3)").replace("[cs]", "(?:c|s)")
+    part = re.search(r"\(\?:([^()]*)\)(\??)|([^()])\?", pattern)
+    if not part:
+        return {pattern}
+    inner = re.search(r"([^()|])\?", part[1] or "")
+    if inner:
+        at = part.start(1) + inner.start()
+        return {t for x in (inner[1], "") for t in _alternatives(pattern[:at] + x + pattern[at + 2 :])}
+    choices = [part[3], ""] if part[3] else part[1].split("|") + [""] * bool(part[2])
+    return {t for x in choices for t in _alternatives(pattern[: part.start()] + x + pattern[part.end() :])}
+
+
+def test_every_alternative_of_every_license_is_found_alone(spark):
+    cases = set()
+    for label, name, spdx, address in ((x[0], *x[-3:]) for x in LICENSES):
+        for pattern in (name, address, f"spdx license identifier {spdx}", f"released under the {name}"):
+            cases |= {(label, t) for t in _alternatives(pattern)}
+    rows = with_licenses(spark.createDataFrame(sorted(cases), "label STRING, text STRING")).collect()
+    assert [(r.label, r.text) for r in rows if r.label not in {d.label for d in r.licenses.detections}] == []
+
+
 # All credentials below are made up for these tests.
 PATTERNS = {
     "assign": (r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),

@@ -1,9 +1,9 @@
 """License detection with ordered signature rules, in DataFrame functions only.
 
 A text is folded to lower-case words with single spaces. Each rule is a regular
-expression over that form, gated by a keyword: the expression only runs where
-its keyword occurs, and no rule runs on a text without any word that license
-notices use. Rules have a priority, by how surely they name a license. Where
+expression over that form and only runs where a fixed part of one of its
+alternatives occurs; no rule runs on a text that has none of these parts. Both
+filters are derived from the expressions, so they never hide a match. Rules have a priority, by how surely they name a license. Where
 detections overlap, one that lies inside another of the same or a higher
 priority is dropped, so "Apache License, Version 2.0" is reported as that and
 not also as some Apache license.
@@ -11,6 +11,9 @@ not also as some Apache license.
 
 from __future__ import annotations
 
+import re
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,96 +27,116 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Licenses: label, keyword, name, SPDX identifier, and address of the text. The last three are regular
+# Licenses: label, name, SPDX identifier, and address of the text. The last three are regular
 # expressions over lower-case words; punctuation has become spaces, so "2.0" reads "2 0".
 LICENSES = (
-    ("gpl-3.0", "gnu", "gnu general public license (?:as published by the free software foundation )?(?:either )?(?:version |v )?3", "gpl 3 0(?: only| or later)?", "gnu org licenses gpl 3 0"),
-    ("gpl-2.0", "gnu", "gnu general public license (?:as published by the free software foundation )?(?:either )?(?:version |v )?2", "gpl 2 0(?: only| or later)?", "gnu org licenses (?:old licenses )?gpl 2 0"),
-    ("lgpl-3.0", "gnu", "gnu lesser general public license (?:version |v )?3", "lgpl 3 0(?: only| or later)?", "gnu org licenses lgpl 3 0"),
-    ("lgpl-2.1", "gnu", "gnu (?:lesser|library) general public license (?:version |v )?2 1", "lgpl 2 1(?: only| or later)?", "gnu org licenses (?:old licenses )?lgpl 2 1"),
-    ("lgpl", "gnu", "gnu (?:lesser|library) general public license", "lgpl", "gnu org (?:copyleft|licenses) lgpl"),
-    ("agpl-3.0", "gnu", "gnu affero general public license(?: version 3| v3)?", "agpl 3 0(?: only| or later)?", "gnu org licenses agpl"),
-    ("gfdl", "gnu", "gnu free documentation license", "gfdl 1 [123](?: only| or later)?", "gnu org licenses fdl"),
-    ("gpl", "gnu", "gnu (?:general public license|gpl)", "gpl", "gnu org (?:copyleft|licenses) gpl"),
-    ("apache-2.0", "apache", "apache license (?:version |v )?2(?: 0)?", "apache 2 0", "apache org licenses license 2 0"),
-    ("apache-1.1", "apache", "apache (?:software )?license (?:version |v )?1 1", "apache 1 1", "apache org licenses license 1 1"),
-    ("apache-1.0", "apache", "apache (?:software )?license (?:version |v )?1 0", "apache 1 0", "apache org licenses license 1 0"),
-    ("apache", "apache", "apache (?:software )?license", "apache", "apache org licenses"),
-    ("mit", "mit", "(?:the )?(?:mit|expat) licen[cs]e", "mit", "opensource org licenses? mit"),
-    ("mit-0", "mit", "mit no attribution(?: license)?", "mit 0", "opensource org licenses? mit 0"),
-    ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1-4] 0)?", "cc by nc nd [1-4] 0", "creativecommons org licenses by nc nd"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa(?: [1-4] 0)?", "cc by nc sa [1-4] 0", "creativecommons org licenses by nc sa"),
-    ("cc-by-nc", "cc", "cc by nc(?: [1-4] 0)?", "cc by nc [1-4] 0", "creativecommons org licenses by nc"),
-    ("cc-by-nd", "cc", "cc by nd(?: [1-4] 0)?", "cc by nd [1-4] 0", "creativecommons org licenses by nd"),
-    ("cc-by-sa", "cc", "cc by sa(?: [1-4] 0)?", "cc by sa [1-4] 0", "creativecommons org licenses by sa"),
-    ("cc-by", "cc", "cc by(?: [1-4] 0)?", "cc by [1-4] 0", "creativecommons org licenses by"),
-    ("cc-by-nc-sa", "creative", "creative commons attribution non ?commercial share ?alike", "cc by nc sa", "creativecommons org licenses by nc sa"),
-    ("cc-by-nc-nd", "creative", "creative commons attribution non ?commercial no ?deriv(?:ative)?s", "cc by nc nd", "creativecommons org licenses by nc nd"),
-    ("cc-by-nc", "creative", "creative commons attribution non ?commercial", "cc by nc", "creativecommons org licenses by nc"),
-    ("cc-by-sa", "creative", "creative commons attribution share ?alike", "cc by sa", "creativecommons org licenses by sa"),
-    ("cc-by-nd", "creative", "creative commons attribution no ?deriv(?:ative)?s", "cc by nd", "creativecommons org licenses by nd"),
-    ("cc-by", "creative", "creative commons attribution", "cc by", "creativecommons org licenses by"),
-    ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?", "cc0 1 0", "creativecommons org publicdomain zero"),
-    ("public-domain", "public domain", "(?:dedicated to|released into|placed in|in) the public domain", "pddl 1 0", "creativecommons org publicdomain mark"),
-    ("unlicense", "unlicense", "(?:the )?unlicense", "unlicense", "unlicense org"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd) license", "bsd 2 clause", "opensource org licenses? bsd 2 clause"),
-    ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd) license", "bsd 3 clause", "opensource org licenses? bsd 3 clause"),
-    ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd) license", "bsd 4 clause", "spdx org licenses bsd 4 clause"),
-    ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause|0bsd) license", "0bsd", "opensource org licenses? 0bsd"),
-    ("bsd", "bsd", "bsd(?: style)? license", "bsd", "opensource org licenses? bsd"),
-    ("isc", "isc", "isc license", "isc", "opensource org licenses? isc"),
-    ("mpl-2.0", "mozilla", "mozilla public license (?:version |v )?2(?: 0)?", "mpl 2 0", "mozilla org mpl 2 0"),
-    ("mpl-1.1", "mozilla", "mozilla public license (?:version |v )?1 1", "mpl 1 1", "mozilla org mpl 1 1"),
-    ("mpl", "mozilla", "mozilla public license", "mpl", "mozilla org mpl"),
-    ("epl-2.0", "eclipse", "eclipse public license (?:version |v )?2(?: 0)?", "epl 2 0", "eclipse org legal epl 2 0"),
-    ("epl-1.0", "eclipse", "eclipse public license (?:version |v )?1(?: 0)?", "epl 1 0", "eclipse org legal epl v10"),
-    ("epl", "eclipse", "eclipse public license", "epl", "eclipse org legal epl"),
-    ("eupl-1.2", "european", "european union public licence(?: v?(?:ersion )?1 2)?", "eupl 1 2", "joinup ec europa eu .{0,40}eupl"),
-    ("cddl-1.0", "common development", "common development and distribution license", "cddl 1 0", "opensource org licenses? cddl 1 0"),
-    ("cpl-1.0", "common public", "common public license(?: version 1 0)?", "cpl 1 0", "opensource org licenses? cpl1 0"),
-    ("bsl-1.0", "boost", "boost software license(?: version 1 0)?", "bsl 1 0", "boost org license 1 0"),
-    ("busl-1.1", "business source", "business source license(?: 1 1)?", "busl 1 1", "mariadb com bsl11"),
-    ("sspl-1.0", "server side", "server side public license(?: v?(?:ersion )?1)?", "sspl 1 0", "mongodb com licensing server side public license"),
-    ("artistic-2.0", "artistic", "artistic license 2 0", "artistic 2 0", "opensource org licenses? artistic 2 0"),
-    ("artistic", "artistic", "artistic license", "artistic 1 0", "opensource org licenses? artistic"),
-    ("zlib", "zlib", "zlib(?: libpng)? license", "zlib", "zlib net zlib license"),
-    ("postgresql", "postgresql", "postgresql license", "postgresql", "postgresql org about licence"),
-    ("python-2.0", "python", "python software foundation license(?: version 2)?", "(?:python|psf) 2 0", "docs python org .{0,20}license"),
-    ("ofl-1.1", "font", "sil open font license(?: version 1 1)?", "ofl 1 1", "scripts sil org ofl"),
-    ("odbl-1.0", "database", "open database license(?: v1 0)?", "odbl 1 0", "opendatacommons org licenses odbl"),
-    ("odc-by-1.0", "open data", "open data commons attribution license", "odc by 1 0", "opendatacommons org licenses by"),
-    ("wtfpl", "wtfpl", "(?:the )?wtfpl(?: license)?", "wtfpl", "wtfpl net"),
-    ("ms-pl", "microsoft", "microsoft public license", "ms pl", "opensource org licenses? ms pl"),
-    ("ms-rl", "microsoft", "microsoft reciprocal license", "ms rl", "opensource org licenses? ms rl"),
-    ("afl-3.0", "academic", "academic free license(?: version| v)?(?: ?3 0)?", "afl 3 0", "opensource org licenses? afl 3 0"),
-    ("osl-3.0", "open software", "open software license(?: version| v)?(?: ?3 0)?", "osl 3 0", "opensource org licenses? osl 3 0"),
-    ("upl-1.0", "universal permissive", "universal permissive license(?: v?(?:ersion )?1 0)?", "upl 1 0", "oss oracle com licenses upl"),
-    ("ncsa", "ncsa", "(?:university of illinois )?ncsa open source license", "ncsa", "opensource org licenses? ncsa"),
-    ("proprietary", "all rights reserved", "all rights reserved", "licenseref proprietary", "proprietary license agreement"),
+    ("gpl-3.0", "gnu general public license (?:as published by the free software foundation )?(?:either )?(?:version |v )?3", "gpl 3 0(?: only| or later)?", "gnu org licenses gpl 3 0"),
+    ("gpl-2.0", "gnu general public license (?:as published by the free software foundation )?(?:either )?(?:version |v )?2", "gpl 2 0(?: only| or later)?", "gnu org licenses (?:old licenses )?gpl 2 0"),
+    ("lgpl-3.0", "gnu lesser general public license (?:version |v )?3", "lgpl 3 0(?: only| or later)?", "gnu org licenses lgpl 3 0"),
+    ("lgpl-2.1", "gnu (?:lesser|library) general public license (?:version |v )?2 1", "lgpl 2 1(?: only| or later)?", "gnu org licenses (?:old licenses )?lgpl 2 1"),
+    ("lgpl", "gnu (?:lesser|library) general public license", "lgpl", "gnu org (?:copyleft|licenses) lgpl"),
+    ("agpl-3.0", "gnu affero general public license(?: version 3| v3)?", "agpl 3 0(?: only| or later)?", "gnu org licenses agpl"),
+    ("gfdl", "gnu free documentation license", "gfdl 1 [123](?: only| or later)?", "gnu org licenses fdl"),
+    ("gpl", "gnu (?:general public license|gpl)", "gpl", "gnu org (?:copyleft|licenses) gpl"),
+    ("apache-2.0", "apache license (?:version |v )?2(?: 0)?", "apache 2 0", "apache org licenses license 2 0"),
+    ("apache-1.1", "apache (?:software )?license (?:version |v )?1 1", "apache 1 1", "apache org licenses license 1 1"),
+    ("apache-1.0", "apache (?:software )?license (?:version |v )?1 0", "apache 1 0", "apache org licenses license 1 0"),
+    ("apache", "apache (?:software )?license", "apache", "apache org licenses"),
+    ("mit", "(?:the )?(?:mit|expat) licen[cs]e", "mit", "opensource org licenses? mit"),
+    ("mit-0", "mit no attribution(?: license)?", "mit 0", "opensource org licenses? mit 0"),
+    ("cc-by-nc-nd", "cc by nc nd(?: [1-4] 0)?", "cc by nc nd [1-4] 0", "creativecommons org licenses by nc nd"),
+    ("cc-by-nc-sa", "cc by nc sa(?: [1-4] 0)?", "cc by nc sa [1-4] 0", "creativecommons org licenses by nc sa"),
+    ("cc-by-nc", "cc by nc(?: [1-4] 0)?", "cc by nc [1-4] 0", "creativecommons org licenses by nc"),
+    ("cc-by-nd", "cc by nd(?: [1-4] 0)?", "cc by nd [1-4] 0", "creativecommons org licenses by nd"),
+    ("cc-by-sa", "cc by sa(?: [1-4] 0)?", "cc by sa [1-4] 0", "creativecommons org licenses by sa"),
+    ("cc-by", "cc by(?: [1-4] 0)?", "cc by [1-4] 0", "creativecommons org licenses by"),
+    ("cc-by-nc-sa", "creative commons attribution non ?commercial share ?alike", "cc by nc sa", "creativecommons org licenses by nc sa"),
+    ("cc-by-nc-nd", "creative commons attribution non ?commercial no ?deriv(?:ative)?s", "cc by nc nd", "creativecommons org licenses by nc nd"),
+    ("cc-by-nc", "creative commons attribution non ?commercial", "cc by nc", "creativecommons org licenses by nc"),
+    ("cc-by-sa", "creative commons attribution share ?alike", "cc by sa", "creativecommons org licenses by sa"),
+    ("cc-by-nd", "creative commons attribution no ?deriv(?:ative)?s", "cc by nd", "creativecommons org licenses by nd"),
+    ("cc-by", "creative commons attribution", "cc by", "creativecommons org licenses by"),
+    ("cc0-1.0", "cc0(?: 1 0)?(?: universal)?", "cc0 1 0", "creativecommons org publicdomain zero"),
+    ("public-domain", "(?:dedicated to|released into|placed in|in) the public domain", "pddl 1 0", "creativecommons org publicdomain mark"),
+    ("unlicense", "(?:the )?unlicense", "unlicense", "unlicense org"),
+    ("bsd-2-clause", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd) license", "bsd 2 clause", "opensource org licenses? bsd 2 clause"),
+    ("bsd-3-clause", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd) license", "bsd 3 clause", "opensource org licenses? bsd 3 clause"),
+    ("bsd-4-clause", "(?:bsd 4 clause|4 clause bsd|original bsd) license", "bsd 4 clause", "spdx org licenses bsd 4 clause"),
+    ("0bsd", "(?:zero clause bsd|bsd zero clause|0bsd) license", "0bsd", "opensource org licenses? 0bsd"),
+    ("bsd", "bsd(?: style)? license", "bsd", "opensource org licenses? bsd"),
+    ("isc", "isc license", "isc", "opensource org licenses? isc"),
+    ("mpl-2.0", "mozilla public license (?:version |v )?2(?: 0)?", "mpl 2 0", "mozilla org mpl 2 0"),
+    ("mpl-1.1", "mozilla public license (?:version |v )?1 1", "mpl 1 1", "mozilla org mpl 1 1"),
+    ("mpl", "mozilla public license", "mpl", "mozilla org mpl"),
+    ("epl-2.0", "eclipse public license (?:version |v )?2(?: 0)?", "epl 2 0", "eclipse org legal epl 2 0"),
+    ("epl-1.0", "eclipse public license (?:version |v )?1(?: 0)?", "epl 1 0", "eclipse org legal epl v10"),
+    ("epl", "eclipse public license", "epl", "eclipse org legal epl"),
+    ("eupl-1.2", "european union public licence(?: v?(?:ersion )?1 2)?", "eupl 1 2", "joinup ec europa eu .{0,40}eupl"),
+    ("cddl-1.0", "common development and distribution license", "cddl 1 0", "opensource org licenses? cddl 1 0"),
+    ("cpl-1.0", "common public license(?: version 1 0)?", "cpl 1 0", "opensource org licenses? cpl1 0"),
+    ("bsl-1.0", "boost software license(?: version 1 0)?", "bsl 1 0", "boost org license 1 0"),
+    ("busl-1.1", "business source license(?: 1 1)?", "busl 1 1", "mariadb com bsl11"),
+    ("sspl-1.0", "server side public license(?: v?(?:ersion )?1)?", "sspl 1 0", "mongodb com licensing server side public license"),
+    ("artistic-2.0", "artistic license 2 0", "artistic 2 0", "opensource org licenses? artistic 2 0"),
+    ("artistic", "artistic license", "artistic 1 0", "opensource org licenses? artistic"),
+    ("zlib", "zlib(?: libpng)? license", "zlib", "zlib net zlib license"),
+    ("postgresql", "postgresql license", "postgresql", "postgresql org about licence"),
+    ("python-2.0", "python software foundation license(?: version 2)?", "(?:python|psf) 2 0", "docs python org .{0,20}license"),
+    ("ofl-1.1", "sil open font license(?: version 1 1)?", "ofl 1 1", "scripts sil org ofl"),
+    ("odbl-1.0", "open database license(?: v1 0)?", "odbl 1 0", "opendatacommons org licenses odbl"),
+    ("odc-by-1.0", "open data commons attribution license", "odc by 1 0", "opendatacommons org licenses by"),
+    ("wtfpl", "(?:the )?wtfpl(?: license)?", "wtfpl", "wtfpl net"),
+    ("ms-pl", "microsoft public license", "ms pl", "opensource org licenses? ms pl"),
+    ("ms-rl", "microsoft reciprocal license", "ms rl", "opensource org licenses? ms rl"),
+    ("afl-3.0", "academic free license(?: version| v)?(?: ?3 0)?", "afl 3 0", "opensource org licenses? afl 3 0"),
+    ("osl-3.0", "open software license(?: version| v)?(?: ?3 0)?", "osl 3 0", "opensource org licenses? osl 3 0"),
+    ("upl-1.0", "universal permissive license(?: v?(?:ersion )?1 0)?", "upl 1 0", "oss oracle com licenses upl"),
+    ("ncsa", "(?:university of illinois )?ncsa open source license", "ncsa", "opensource org licenses? ncsa"),
+    ("proprietary", "all rights reserved", "licenseref proprietary", "proprietary license agreement"),
 )
 #: Priorities of the kinds of rules, surest first, and the score each gives.
 SCORES = {1: 1.0, 2: 0.95, 3: 0.9}
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-_NOTICE = r"(?i)licen[cs]e|spdx|all rights reserved|public domain|creative ?commons|(?<![0-9a-z])(?:cc[^0-9a-z]+by|cc0|gpl|wtfpl|0bsd)(?![0-9a-z])"
 
 
-def rules() -> list[tuple[int, str, str, str]]:
-    """Priority, label, keyword and expression of every rule.
+def fixed_parts(pattern: str) -> list[list[str]]:
+    """For each alternative of ``pattern``, the parts that every match of it contains.
+
+    Expressions may hold groups ``(?:a|b)``, optional groups and characters, sets, and gaps like ``.{0,9}``.
+    """
+    pattern = re.sub(r"\.\{\d+,\d+\}|\[[^]]*\]\??|[^()]\?", "\0", pattern)
+    before = None
+    while before != pattern:
+        before, pattern = pattern, re.sub(r"\(\?:[^()]*\)\?", "\0", pattern)
+    choices = [p.split("|") for p in re.split(r"\(\?:([^()]*)\)", pattern)]
+    return [[part for part in "".join(parts).split("\0") if part] for parts in product(*choices)]
+
+
+def rules() -> list[tuple[int, str, list[str], str]]:
+    """Priority, label, keywords and expression of every rule; a match contains one of the keywords at least.
 
     Each license has one for an SPDX tag, one for a statement that something is under it, one for the address
     of its text, and one for its bare name.
     """
     found = []
-    for label, keyword, name, spdx, address in LICENSES:
-        found += [
-            (1, label, "spdx", f" spdx license identifier {spdx}(?= )"),
-            (1, label, keyword, f" (?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?{name}(?= )"),
-            (2, label, address.split(" ")[0], f" {address}(?= )"),
-            (3, label, keyword, f" {name}(?= )"),
-        ]
+    for label, name, spdx, address in LICENSES:
+        under = " (?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?"
+        for priority, start, what in ((1, " spdx license identifier ", spdx), (1, under, name), (2, " ", address), (3, " ", name)):
+            keywords = fixed_parts((" " if start == under else start) + what)
+            found.append((priority, label, sorted({max(parts, key=len) for parts in keywords}), f"{start}{what}(?= )"))
     return found
 
 
+def _notice() -> str:
+    """An expression that finds something in every text, as it was written, in which a rule or phrase matches."""
+    expressions = [f" {p}" for p in PHRASES] + [f" {x}" for _, name, _, address in LICENSES for x in (name, address)]
+    parts = {max(p, key=len) for x in expressions for p in fixed_parts(x) if not any("licen" in part for part in p)}
+    least = sorted(p for p in parts if not any(q != p and q in p for q in parts))
+    inner, starting = ("|".join(p.strip().replace(" ", "[^0-9a-z]+") for p in least if p.startswith(" ") == word) for word in (False, True))
+    firsts = "".join(sorted({p[1] for p in least if p.startswith(" ")}))
+    return f"(?i)licen|{inner}|(?<![0-9a-z])(?=[{firsts}])(?:{starting})"  # the alternatives are only tried where a word starts
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -172,11 +195,12 @@ def with_licenses(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     folded = F.translate(F.regexp_replace(text, f"(?:(?!{_WORD})[\\x00-\\x7F])+", " "), upper, lower)
-    notice = text.rlike(_NOTICE)
+    notice = text.rlike(_notice())
     book = F.array(
         *(
-            F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(f" {k}").alias("keyword"), F.lit(x).alias("pattern"))
-            for p, label, k, x in rules()
+            F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(k).alias("keyword"), F.lit(x).alias("pattern"))
+            for p, label, keywords, x in rules()
+            for k in keywords  # a match found by two keywords counts once, as overlaps are resolved
         )
     )
     one = F.filter(F.array(F.concat(F.lit(" "), F.trim(folded), F.lit(" "))), lambda t: F.length(t) > 2)
