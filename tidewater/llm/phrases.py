@@ -34,7 +34,7 @@ STRIPES = "lang STRING, prefix STRING, slice INT, next ARRAY<STRING>, n ARRAY<IN
 SLOT_BITS = 26
 #: A prefix with at least this share of all words has its stripes cut into slices, which are added up apart.
 HOT_SHARE, SLICES = 1 / 500, 256
-_BLOCK_BYTES = 16_000_000
+_BLOCK_BYTES = 6_000_000
 _WORD_GAP, _PIECE_END = 32, 10
 _FOLD = bytes(
     c + 32 if 65 <= c <= 90 else _WORD_GAP if c == 9 else _PIECE_END if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256)
