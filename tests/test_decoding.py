@@ -43,3 +43,24 @@ def test_source_type_picks_the_reader(spark, tmp_path):
     assert read_topic(spark, SourceConfig("a", "archive", path, "topic", "earliest", "n INT")).count() == 0
     with pytest.raises(ValueError, match="unknown source_type"):
         read_topic(spark, SourceConfig("a", "files", path, "topic", "earliest", "n INT"))
+
+
+@pytest.mark.parametrize(
+    ("kind", "good", "bad"),
+    [
+        ("INT", "2", ['"x"', "1.5", "3000000000", "[1]", "true", "null"]),
+        ("BOOLEAN", "true", ['"x"', "1", "null"]),
+        ("STRING", '"s"', ["null"]),
+        ("DOUBLE", "2.5", ['"x"', "null"]),
+        ("ARRAY<INT>", "[2]", ['"x"', "{}", "null"]),
+        ("STRUCT<a: INT>", '{"a": 2}', ['"x"', "[1]", "null"]),
+    ],
+)
+def test_the_last_of_a_repeated_name_counts(spark, kind, good, bad):
+    first = [f'{{"n": {good}, "n": {b}}}' for b in bad]
+    second = [f'{{"n": {b}, "n": {good}}}' for b in bad]
+    alone = f'{{"n": {good}, "m": "n and n"}}'
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate([*first, *second, alone])], "i INT, value STRING")
+    got = [r.n for r in rows.select("i", decode_json(F.col("value"), f"n {kind}").alias("d")).orderBy("i").select("d.n").collect()]
+    assert got[: len(bad)] == [None] * len(bad)
+    assert got[len(bad) :] == [got[-1]] * (len(bad) + 1) and got[-1] is not None

@@ -12,6 +12,7 @@ from tidewater.plans.topic_reports import service_health_hourly
 from tidewater.sinks.files import write_csv
 from tidewater.sinks.topics import TopicSink, write_topic
 from tidewater.sources.configs import check_config
+from tidewater.sources.topics import archive_reader
 from tidewater.sources.files import EXACT_CSV_OPTIONS, read_csv
 
 
@@ -57,7 +58,7 @@ def test_a_second_replay_adds_to_the_archive(spark, tmp_dir):
     values = spark.createDataFrame([(str(i),) for i in range(6)], "value STRING")
     for _ in range(2):
         write_topic(values, sink)
-    stored = spark.read.parquet(sink.archive_path)
+    stored = archive_reader(spark, sink.archive_path)
     assert stored.select("partition", "offset").distinct().count() == 12
 
 

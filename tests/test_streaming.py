@@ -6,13 +6,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators.first_arrivals import first_arrivals
 from tidewater.operators.tokens import count_tokens
 from tidewater.plans.ingestion import ingest_batch
 from tidewater.plans.replay import REPLAY_TOPIC, classify_lines, published, read_jsonl_files
 from tidewater.sinks.guards import OutputConflictError, refuse_new_checkpoint_over_sink
 from tidewater.sinks.topics import TopicSink
 from tidewater.sources.configs import SourceConfig
-from tidewater.sources.topics import ENVELOPE_SCHEMA, RECORD_KEY, archive_reader, read_archive
+from tidewater.sources.topics import ENVELOPE_SCHEMA, archive_reader, read_archive
 from tidewater.streaming import events as sev
 from tidewater.streaming import ingest as sing
 from tidewater.streaming import lines as slines
@@ -41,7 +42,7 @@ def land(spark, rows, folder):
 
 def user_events(spark, folder):
     records = archive_reader(spark, folder, streaming=True).where(F.col("topic") == TOPIC)
-    return sev.user_event_stream(records.dropDuplicates(list(RECORD_KEY)), TOPIC)
+    return sev.user_event_stream(first_arrivals(records), TOPIC)
 
 
 CONFIG = SourceConfig(

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
     DoubleType,
     FloatType,
+    IntegralType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -39,11 +43,37 @@ def _fitting_kinds(kind: DataType) -> str | None:
     return "STRING" if isinstance(kind, (TimestampType, TimestampNTZType, DateType)) else None
 
 
+def _repeats_a_name(text: Column, fields: list[StructField]) -> Column:
+    """Whether the name of one of ``fields`` may be given twice in ``text``: it is written there twice."""
+    twice = F.lit(False)
+    for f in fields:
+        name = F.lit(f.name)
+        twice = twice | (F.call_function("locate", name, text, F.call_function("locate", name, text) + 1) > 0)
+    return twice
+
+
+def _misfit(value: Column, kind: DataType) -> Column:
+    """Whether ``value``, a variant, is of a JSON kind that a field of type ``kind`` does not take. No value and null always fit."""
+    if isinstance(kind, IntegralType):
+        wrong = (F.schema_of_variant(value) != "BIGINT") | F.try_variant_get(value, "$", kind.simpleString()).isNull()
+    elif isinstance(kind, BooleanType):
+        wrong = F.schema_of_variant(value) != "BOOLEAN"
+    elif isinstance(kind, ArrayType):
+        wrong = ~F.schema_of_variant(value).startswith("ARRAY")
+    elif isinstance(kind, (StructType, MapType)):
+        wrong = ~F.schema_of_variant(value).startswith("OBJECT")
+    else:
+        wrong = F.lit(False)
+    return value.isNotNull() & ~F.is_variant_null(value) & wrong
+
+
 def _decoded(value: Column, schema: str) -> Column:
     """Struct of the payload's fields and ``_corrupt_record``, the text of a payload that did not parse cleanly.
 
     The JSON reader takes quoted decimals for numbers and bare numbers for times. Fields of these types are
-    read as variants, which keep the two apart; this costs time, so other fields are read directly.
+    read as variants, which keep the two apart; this costs time, so other fields are read directly. Of a name
+    that is given twice the JSON reader keeps the last value that fits, not the last one; payloads that may
+    repeat a name are therefore parsed a second time, to see whether the last value fits.
     """
     fields = schema_of(schema).fields
     kinds = {f.name: _fitting_kinds(f.dataType) for f in fields}
@@ -52,8 +82,7 @@ def _decoded(value: Column, schema: str) -> Column:
     text = payload_text(value)
     parsed = F.from_json(text, read.add(CORRUPT_FIELD, StringType()), options)
 
-    if not any(kinds.values()):
-        return parsed
+    last = F.from_json(F.when(_repeats_a_name(text, fields), text), StructType([StructField(f.name, VariantType()) for f in fields]))
     columns, misfit = [], F.lit(False)
     for f in fields:
         member = parsed[f.name]
@@ -62,6 +91,10 @@ def _decoded(value: Column, schema: str) -> Column:
             given = member.isNotNull() & ~F.is_variant_null(member)
             member = F.when(fits, F.try_variant_get(member, "$", f.dataType.simpleString()))
             misfit = misfit | (given & member.isNull())
+        else:
+            overruled = F.coalesce(_misfit(last[f.name], f.dataType), F.lit(False))
+            member = F.when(~overruled, member)
+            misfit = misfit | overruled
         columns.append(member.alias(f.name))
     corrupt = F.coalesce(parsed[CORRUPT_FIELD], F.when(misfit, text))
     return F.when(parsed.isNotNull(), F.struct(*columns, corrupt.alias(CORRUPT_FIELD)))
@@ -72,7 +105,7 @@ def decode_json(value: Column, schema: str) -> Column:
 
     A payload that is not a JSON object gives a struct of nulls; a member that
     does not fit its type, such as a quoted number, nulls only that field;
-    unknown members are ignored;
+    unknown members are ignored; of a repeated name the last value counts;
     single quotes are accepted and text after the first object is ignored.
     """
     return _decoded(value, schema)

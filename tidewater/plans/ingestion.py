@@ -27,7 +27,7 @@ from tidewater.sinks.guards import refuse_batch_over_stream
 from tidewater.sources.configs import SourceConfig, check_config, config_body, load_config
 from tidewater.sources.files import read_json
 from tidewater.sources.tables import read_table
-from tidewater.sources.topics import StartingOffsetsError, read_topic, topic_records
+from tidewater.sources.topics import StartingOffsetsError, read_topic, topic_copies
 from tidewater.workspace import fresh_dir
 
 # Timestamps in written JSON: ISO 8601 in UTC with microseconds and a Z.
@@ -168,8 +168,11 @@ def typed_user_events(records: DataFrame) -> DataFrame:
 
 
 def user_events_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed user events of the archive: the shared input of the event reports."""
-    return typed_user_events(topic_records(spark, archive_of(tables_dir), "acct.user-events"))
+    """Typed user events of the archive: the shared input of the event reports.
+
+    Archive repeats are removed once the payloads are decoded, so no payload is shuffled.
+    """
+    return typed_user_events(topic_copies(spark, archive_of(tables_dir), "acct.user-events")).dropDuplicates(["partition", "offset"])
 
 
 def land_by_ingest_date(events: DataFrame, output_dir: str) -> None:

@@ -9,6 +9,8 @@ and rejected lines together are all lines, each exactly once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from tidewater.functions.text import strip_one_cr
 from tidewater.functions.timestamps import parse_instant, utc_date
 from tidewater.plans.ingestion import USER_EVENT_SCHEMA, ingest_batch
 from tidewater.sinks.files import write_partitioned
+from tidewater.sinks.guards import path_exists
 from tidewater.sinks.topics import TopicSink, write_topic
 from tidewater.sources.configs import SourceConfig
 from tidewater.sources.tables import read_table
@@ -52,42 +55,43 @@ def read_jsonl_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     return numbered.select("file_name", (F.col("id") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
-def split_file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of whole-text file rows (``value`` and the file's metadata).
-
-    The empty piece after a final line feed is not a line. Each file is split
-    where it was read, with no shuffle, so the same step serves file streams.
-    """
-    pieces = files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.split("value", "\n", -1).alias("_pieces")
-    )
-    lines = pieces.select(
-        "file_name", F.size("_pieces").alias("_n"), F.posexplode("_pieces").alias("pos", "line")
-    )
-    return lines.where(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == ""))).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """``lines`` (file_name, line_no, line) with status, value, error and top-level members."""
     checked = lines.select("file_name", "line_no", "line", check_json_line(F.col("line")).alias("c"))
     return checked.select("file_name", "line_no", "line", "c.status", "c.value", "c.error", "c.members")
 
 
-def replay_lines(lines: DataFrame, sink: TopicSink, rejects_dir: str) -> DataFrame:
+def replay_lines(
+    lines: DataFrame, sink: TopicSink, rejects_dir: str, batch: str | None = None, register_dir: str | None = None
+) -> DataFrame:
     """Publish each valid line as one keyless message and write rejected lines to ``rejects_dir``.
 
     Returns every line classified (status, value, error). Repeated lines give
     repeated messages. The write to the sink returns only after every message
-    has been delivered.
+    has been delivered. A ``batch`` that an archive topic has taken before adds nothing to it.
+
+    ``register_dir`` keeps the names of replayed files, each under the batch that replayed it. Files that
+    another batch has replayed are left out.
     """
+    if register_dir is not None:
+        lines = _not_replayed(lines, register_dir, batch)
     checked = materialized(classify_lines(lines), "replay-checked")
-    write_topic(published(checked).select("value"), sink)
+    write_topic(published(checked).select("value"), sink, batch)
     rejected_rows(checked).write.mode("overwrite").parquet(rejects_dir)
+    if register_dir is not None:
+        checked.select("file_name").distinct().write.mode("overwrite").parquet(f"{register_dir}/replay={quote(batch or uuid4().hex)}")
     return checked
 
 
+def _not_replayed(lines: DataFrame, register_dir: str, batch: str | None) -> DataFrame:
+    """The ``lines`` of files that no batch but ``batch`` has in the register."""
+    if not path_exists(lines.sparkSession, register_dir):
+        return lines
+    register = lines.sparkSession.read.schema("file_name STRING, replay STRING").parquet(register_dir)
+    others = register if batch is None else register.where(F.col("replay") != batch)
+    return lines.join(others.select("file_name"), "file_name", "left_anti")
+
+
 def published(checked: DataFrame) -> DataFrame:
     """The records a replay publishes: ``file_name, line_no, value`` of the valid lines."""
     return checked.where(F.col("status") == VALID).select("file_name", "line_no", "value")

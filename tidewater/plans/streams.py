@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.first_arrivals import first_arrivals
 from tidewater.plans.ingestion import USER_EVENTS_CONFIG, archive_of, configured
 from tidewater.plans.replay import REPLAY_TOPIC
 from tidewater.plans.topic_reports import USER_EVENTS_TOPIC
 from tidewater.sinks.topics import TopicSink
 from tidewater.sources.files import stream_location
-from tidewater.sources.topics import RECORD_KEY, archive_reader
+from tidewater.sources.topics import archive_reader
 from tidewater.streaming.control import run
 from tidewater.streaming.events import current_minute_counts, start_minute_counts, user_event_stream
 from tidewater.streaming.ingest import ingest_until_idle, ingested_rows
@@ -45,7 +46,7 @@ def ingest_topic_stream(spark: SparkSession, tables_dir: str, config_name: str =
 def event_counts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute event counts by type, maintained by a stream over the archive."""
     records = archive_reader(spark, archive_of(tables_dir), streaming=True).where(F.col("topic") == USER_EVENTS_TOPIC)
-    events = user_event_stream(records.dropDuplicates(list(RECORD_KEY)), USER_EVENTS_TOPIC)
+    events = user_event_stream(first_arrivals(records), USER_EVENTS_TOPIC)
     log_dir, checkpoint = fresh_dir(spark, "minute-counts"), fresh_dir(spark, "minute-counts-checkpoint")
     run(start_minute_counts(events, log_dir, checkpoint, until_idle=True))
     return current_minute_counts(spark, log_dir)

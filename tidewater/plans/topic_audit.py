@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.jsonlines import check_json_line
 from tidewater.functions.records import payload_text, schema_of
-from tidewater.plans.topic_reports import archive_positions, archive_records
+from tidewater.plans.ingestion import archive_of
+from tidewater.plans.topic_reports import archive_positions
 from tidewater.sources.configs import validate_source_configs
+from tidewater.sources.topics import read_archive
 
 
 def _member_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """``topic, name, kind, records`` of object payloads, and ``topic, _objects`` per topic."""
-    recs = archive_records(spark, tables_dir).where(F.col("value").isNotNull())
+    recs = read_archive(spark, archive_of(tables_dir)).where(F.col("value").isNotNull())
     checked = recs.select("topic", check_json_line(payload_text(F.col("value"))).alias("c"))
     objects = checked.where(F.col("c.members").isNotNull())
     per_topic = objects.groupBy("topic").agg(F.count(F.lit(1)).alias("_objects"))

@@ -24,7 +24,7 @@ from tidewater.functions.timestamps import (
 )
 from tidewater.operators.sessions import number_sessions
 from tidewater.plans.ingestion import archive_of, decode_records, user_events_typed
-from tidewater.sources.topics import ENVELOPE_SCHEMA, RECORD_KEY, topic_records
+from tidewater.sources.topics import RECORD_KEY, archive_reader, topic_copies, topic_records
 from tidewater.workspace import materialized
 
 USER_EVENTS_TOPIC = "acct.user-events"
@@ -41,21 +41,12 @@ HEARTBEAT_SCHEMA = "service STRING, ts BIGINT, ok BOOLEAN"
 SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
 
-def archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of the archive, all topics, one row per (topic, partition, offset)."""
-    return (
-        spark.read.schema(ENVELOPE_SCHEMA)
-        .parquet(archive_of(tables_dir))
-        .dropDuplicates(list(RECORD_KEY))
-    )
-
-
 def archive_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of the archive by position and time, with ``bytes`` (null for a tombstone) and ``keyed``.
 
     Payloads are reduced to their length in the scan, so removing archive repeats shuffles no payload.
     """
-    records = spark.read.schema(ENVELOPE_SCHEMA).parquet(archive_of(tables_dir))
+    records = archive_reader(spark, archive_of(tables_dir))
     sizes = records.select(
         *RECORD_KEY,
         "timestamp",
@@ -66,9 +57,10 @@ def archive_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded page views with their position and broker time."""
-    records = topic_records(spark, archive_of(tables_dir), PAGE_VIEWS_TOPIC)
-    return decode_records(records, PAGE_VIEW_SCHEMA, keep=("partition", "offset", "timestamp"))
+    """Decoded page views with their position and broker time. Repeats are removed from the decoded rows."""
+    records = topic_copies(spark, archive_of(tables_dir), PAGE_VIEWS_TOPIC)
+    views = decode_records(records, PAGE_VIEW_SCHEMA, keep=("partition", "offset", "timestamp"))
+    return views.dropDuplicates(["partition", "offset"])
 
 
 def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,9 +101,9 @@ def compact_keyed_topic(spark: SparkSession, tables_dir: str, topic: str = PAGE_
     """Log compaction: the latest record of each (partition, key); a tombstone deletes its key.
 
     ``max_by`` over the offset is combined map-side, so a hot key ships one
-    candidate per task, not its whole history.
+    candidate per task, not its whole history. Archive repeats change nothing.
     """
-    recs = topic_records(spark, archive_of(tables_dir), topic).where(F.col("key").isNotNull())
+    recs = topic_copies(spark, archive_of(tables_dir), topic).where(F.col("key").isNotNull())
     latest = recs.groupBy("partition", "key").agg(
         F.max_by(F.struct("offset", "timestamp", "value"), "offset").alias("r")
     )
@@ -130,8 +122,9 @@ READABLE_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 
 def service_health_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heartbeats, failures and unknown states per service and UTC hour of the beat's own time."""
-    recs = topic_records(spark, archive_of(tables_dir), HEARTBEAT_TOPIC)
-    beats = decode_records(recs, HEARTBEAT_SCHEMA).where(F.col("service").isNotNull() & F.col("ts").between(*READABLE_MILLIS))
+    recs = topic_copies(spark, archive_of(tables_dir), HEARTBEAT_TOPIC)
+    decoded = decode_records(recs, HEARTBEAT_SCHEMA, keep=("partition", "offset")).dropDuplicates(["partition", "offset"])
+    beats = decoded.where(F.col("service").isNotNull() & F.col("ts").between(*READABLE_MILLIS))
     hour = utc_trunc(F.timestamp_millis(F.col("ts")), MICROS_PER_HOUR)
     return beats.groupBy("service", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("beats"),

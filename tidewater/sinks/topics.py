@@ -3,16 +3,18 @@
 Messages are keyless; each row's ``value`` becomes one message. The Kafka
 sink is at-least-once: ``save`` returns once every task has flushed its
 producer, and a failed delivery fails the task. The archive sink appends
-envelope rows (Parquet) to a folder that the archive source reads back.
+envelope rows (Parquet) to a folder that the archive source reads back, each
+append exactly once: see :mod:`tidewater.sinks.appends`.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from tidewater.sinks.appends import append_once
 
 
 @dataclass(frozen=True)
@@ -25,43 +27,19 @@ class TopicSink:
     partitions: int = 4
 
 
-def to_envelope(values: DataFrame, topic: str, partitions: int, base_offset: int = 0) -> DataFrame:
-    """Envelope rows for keyless messages: a partition per Spark task, offsets unique per partition."""
-    return values.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
-        F.pmod(F.spark_partition_id(), F.lit(partitions)).alias("partition"),
-        (F.lit(base_offset) + F.monotonically_increasing_id()).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-
-
-def next_offset(spark: SparkSession, sink: TopicSink) -> int:
-    """One more than the highest offset that the sink's archive holds for its topic; 0 for a new archive."""
-    try:
-        stored = spark.read.parquet(sink.archive_path)
-    except AnalysisException:  # no archive yet
-        return 0
-    highest = stored.where(F.col("topic") == sink.topic).agg(F.max("offset")).first()[0]
-    return 0 if highest is None else highest + 1
-
-
-def write_topic(values: DataFrame, sink: TopicSink, base_offset: int | None = None) -> None:
+def write_topic(values: DataFrame, sink: TopicSink, batch: str | None = None) -> None:
     """Publish one keyless message per row of ``values`` (column ``value``, text or bytes).
 
-    In an archive, offsets go on after the highest one stored, or start at ``base_offset`` if given.
+    ``batch`` names the messages of this call. An archive takes a batch once: publishing it again, as after a lost
+    confirmation, adds nothing. A broker may get it twice.
     """
     if sink.archive_path is not None:
-        if base_offset is None:
-            base_offset = next_offset(values.sparkSession, sink)
-        to_envelope(values, sink.topic, sink.partitions, base_offset).write.mode("append").parquet(sink.archive_path)
+        append_once(values, sink.archive_path, sink.topic, sink.partitions, batch or uuid.uuid4().hex)
         return
     if not sink.bootstrap_servers:
         raise ValueError("a topic sink needs bootstrap servers or an archive path")
     (
-        values.select(F.col("value").cast("binary").alias("value"))
+        values.select(values["value"].cast("binary").alias("value"))
         .write.format("kafka")
         .option("kafka.bootstrap.servers", sink.bootstrap_servers)
         .option("topic", sink.topic)

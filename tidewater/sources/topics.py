@@ -2,9 +2,9 @@
 
 Both give the broker's envelope, ``key, value, topic, partition, offset,
 timestamp, timestampType``. The archive is Parquet with those columns, as
-exported from the broker; it serves backfills, replays and offline runs. A
-record is named by (topic, partition, offset); overlapping exports repeat
-records whole, and the archive reader keeps one copy of each.
+exported from the broker, in one folder or in folders below it; it serves
+backfills, replays and offline runs. A record is named by (topic, partition,
+offset); overlapping exports repeat records whole, and one copy of each counts.
 """
 
 from __future__ import annotations
@@ -14,8 +14,11 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.first_arrivals import first_arrivals
+from tidewater.operators.slots import parted
 from tidewater.sources.configs import SourceConfig
 from tidewater.sources.files import stream_location
+from tidewater.workspace import materialized
 
 ENVELOPE_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -79,13 +82,22 @@ def _offset_filter(config: SourceConfig) -> Column | None:
     return cond
 
 
-def read_archive(spark: SparkSession, archive_path: str, streaming: bool = False) -> DataFrame:
-    """All records of an archive, every topic, archive repeats removed.
+def one_copy_each(records: DataFrame) -> DataFrame:
+    """Batch ``records`` without archive repeats: one row per (topic, partition, offset).
 
-    In streaming mode the repeats are removed by a keyed de-duplication whose
-    state holds one key per record; use the broker source for unbounded runs.
+    The positions alone are counted first. Only records that may be repeated then have their payloads shuffled.
+    Jobs that need few fields of the payload do better to decode first and remove repeats from the narrow rows.
     """
-    return archive_reader(spark, archive_path, streaming).dropDuplicates(list(RECORD_KEY))
+    counted = records.groupBy(*RECORD_KEY).agg(F.count("*").alias("copies"))
+    repeated = materialized(counted.where("copies > 1").select(*RECORD_KEY), "repeated-records")
+    single, rest = parted(records, repeated, *RECORD_KEY)
+    return single.unionByName(rest.dropDuplicates(list(RECORD_KEY)))
+
+
+def read_archive(spark: SparkSession, archive_path: str, streaming: bool = False) -> DataFrame:
+    """All records of an archive, every topic, archive repeats removed."""
+    records = archive_reader(spark, archive_path, streaming)
+    return first_arrivals(records) if streaming else one_copy_each(records)
 
 
 def archive_reader(
@@ -97,8 +109,9 @@ def archive_reader(
     most that many files, oldest first, so a backfill is not one huge batch.
     """
     if not streaming:
-        return spark.read.schema(ENVELOPE_SCHEMA).parquet(archive_path)
+        return spark.read.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(archive_path)
     path, options = stream_location(spark, archive_path)
+    options["recursiveFileLookup"] = "true"
     if max_files_per_trigger is not None:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return spark.readStream.schema(ENVELOPE_SCHEMA).options(**options).parquet(path)
@@ -135,10 +148,14 @@ def read_topic(
     cond = _offset_filter(config)
     if cond is not None:
         raw = raw.where(cond)
-    return raw.dropDuplicates(list(RECORD_KEY))
+    return first_arrivals(raw) if streaming else one_copy_each(raw)
+
+
+def topic_copies(spark: SparkSession, archive_path: str, topic: str) -> DataFrame:
+    """All rows of one topic of an archive, repeats included."""
+    return archive_reader(spark, archive_path).where(F.col("topic") == topic)
 
 
 def topic_records(spark: SparkSession, archive_path: str, topic: str) -> DataFrame:
     """All records of one topic of an archive, one row per (partition, offset)."""
-    raw = spark.read.schema(ENVELOPE_SCHEMA).parquet(archive_path).where(F.col("topic") == topic)
-    return raw.dropDuplicates(list(RECORD_KEY))
+    return one_copy_each(topic_copies(spark, archive_path, topic))

@@ -7,20 +7,22 @@ not depend on the order in which files arrive or where batches are cut.
 The replay validates each new file's lines exactly as the batch replay does,
 publishes the valid records, logs what it published and quarantines the
 rejected lines. The checkpoint records which files are done, so a restart does
-not republish them.
+not republish them. A register of replayed files, if it is given one, also
+tells it which files a batch replay or another stream has published before.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import strip_one_cr
 from tidewater.operators.tokens import count_tokens
-from tidewater.plans.replay import classify_lines, published, rejected_rows, split_file_lines
-from tidewater.sinks.topics import TopicSink, write_topic
+from tidewater.plans.replay import published, read_jsonl_files, replay_lines
+from tidewater.sinks.topics import TopicSink
 from tidewater.streaming.control import with_trigger
 from tidewater.streaming.updates import BATCH_COLUMN, UpdateLog, latest_rows
 
@@ -28,13 +30,6 @@ WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
 PUBLISHED_SCHEMA = "file_name STRING, line_no INT, value STRING"
 REJECTED_SCHEMA = "file_name STRING, line_no INT, line STRING, error STRING"
 
-# Offsets given to the messages of micro-batch b in an archive topic start at
-# b << 44; the row ids of one batch stay below that while it has fewer than
-# 2048 partitions.
-_BATCH_OFFSET_SHIFT = 44
-_MAX_BATCH_PARTITIONS = 2048
-
-
 def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the text files landing in ``folder``, as ``file_name, value``; files are read once."""
     files = spark.readStream.text(folder, lineSep="\n")
@@ -65,38 +60,36 @@ def current_word_counts(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def jsonl_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the JSON Lines files landing in ``folder``: ``file_name, line_no, line``.
-
-    Each file is read whole in one micro-batch, so line numbers are exact.
-    """
-    return split_file_lines(spark.readStream.text(folder, wholetext=True))
+    """The JSON Lines files landing in ``folder``, by ``path`` alone; their contents are read when they are replayed."""
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return spark.readStream.format("binaryFile").schema(schema).load(folder).select("path")
 
 
 class ReplayBatch:
-    """``foreachBatch`` function of the replay: publish, log and quarantine one micro-batch of lines.
+    """``foreachBatch`` function of the replay: publish, log and quarantine the lines of one micro-batch.
 
-    The published log and the quarantine are written per batch, replacing
-    the batch's folder, so a batch run again writes them once. An archive topic
-    gets the same offsets again, which its reader keeps once; a broker topic
-    may get a batch's messages twice (at-least-once delivery).
+    New files are read in splits by several tasks, as in the batch replay. The published log and the quarantine
+    are written per batch, replacing the batch's folder, so a batch run again writes them once. An archive topic
+    takes each batch once; a broker topic may get a batch's messages twice (at-least-once delivery). ``name`` tells
+    this stream's batches from those of other jobs.
     """
 
-    def __init__(self, sink: TopicSink, published_dir: str, rejects_dir: str) -> None:
+    def __init__(self, sink: TopicSink, published_dir: str, rejects_dir: str, name: str, register_dir: str | None = None) -> None:
         self.sink = sink
         self.published_dir = published_dir.rstrip("/")
         self.rejects_dir = rejects_dir.rstrip("/")
+        self.name = name
+        self.register_dir = register_dir
 
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        if lines.rdd.getNumPartitions() >= _MAX_BATCH_PARTITIONS:
-            lines = lines.repartition(_MAX_BATCH_PARTITIONS - 1)
-        checked = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            valid = published(checked)
-            write_topic(valid.select("value"), self.sink, base_offset=batch_id << _BATCH_OFFSET_SHIFT)
-            valid.write.mode("overwrite").parquet(f"{self.published_dir}/{BATCH_COLUMN}={batch_id}")
-            rejected_rows(checked).write.mode("overwrite").parquet(f"{self.rejects_dir}/{BATCH_COLUMN}={batch_id}")
-        finally:
-            checked.unpersist()
+    def __call__(self, arrived: DataFrame, batch_id: int) -> None:
+        batch = f"{self.name}-{batch_id}"
+        if arrived.columns == ["path"]:
+            paths = [row.path for row in arrived.collect()]  # the names of this trigger's new files
+            if not paths:
+                return
+            arrived = read_jsonl_files(arrived.sparkSession, paths)
+        checked = replay_lines(arrived, self.sink, f"{self.rejects_dir}/{BATCH_COLUMN}={batch_id}", batch, self.register_dir)
+        published(checked).write.mode("overwrite").parquet(f"{self.published_dir}/{BATCH_COLUMN}={batch_id}")
 
 
 def start_replay(
@@ -107,10 +100,15 @@ def start_replay(
     checkpoint: str,
     trigger_seconds: int = 10,
     until_idle: bool = False,
+    register_dir: str | None = None,
 ) -> StreamingQuery:
-    """Replay a stream of JSON Lines (``file_name, line_no, line``) into ``sink`` as files land."""
+    """Replay a stream into ``sink`` as it arrives: files (``path``), or lines (``file_name, line_no, line``).
+
+    With ``register_dir``, files that its register holds are left out, and those replayed here are added.
+    """
+    name = sha256(checkpoint.encode("utf-8")).hexdigest()[:16]
     writer = (
-        lines.writeStream.foreachBatch(ReplayBatch(sink, published_dir, rejects_dir))
+        lines.writeStream.foreachBatch(ReplayBatch(sink, published_dir, rejects_dir, name, register_dir))
         .option("checkpointLocation", checkpoint)
         .queryName("replay")
     )
