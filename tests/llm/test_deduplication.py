@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.llm import near_duplicates
 from tidewater.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
 from tidewater.llm.near_duplicates import OrderMinHash, aligned_share, drop_near_duplicates, near_duplicate_classes
 from tidewater.llm.packing import best_fit, pack
@@ -147,3 +148,45 @@ def test_packing_loses_nothing_and_keeps_conflicts_apart(spark):
             values = [of[r.doc_id][column] for r in packed if of[r.doc_id][column] is not None]
             assert len(values) == len(set(values))
     assert pack(frame.limit(0)).count() == 0
+
+
+def test_near_duplicates_are_found_among_many_texts_with_one_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 4)
+    draw = random.Random(11)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = {}
+    for i in range(0, 600, 2):
+        own = [f"w{draw.randrange(10**6)}" for _ in range(60)]
+        texts[i] = f"{' '.join(own[:30])} {passage} {' '.join(own[30:])}"
+        own[draw.randrange(60)] = "changed"
+        texts[i + 1] = f"{' '.join(own[:30])} {passage} {' '.join(own[30:])}"
+    got = near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING")).collect()
+    classes = {r.doc_id: r.class_id for r in got}
+    assert all(classes[i] in (i, i - i % 2) for i in texts)
+    assert sum(classes[i] == i - 1 for i in texts if i % 2) >= 297
+
+
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(13)
+    texts = [[f"w{draw.randrange(400)}" for _ in range(draw.randrange(30, 120))] for _ in range(60)]
+    for t in list(texts):
+        for changes in (1, 2, 4):
+            edited = list(t)
+            for _ in range(changes):
+                edited[draw.randrange(len(edited))] = f"x{draw.randrange(400)}"
+            texts.append(edited)
+    encoded = [[w.encode() for w in t] for t in texts]
+    links = {(i, j) for j in range(len(texts)) for i in range(j) if aligned_share(encoded[i], encoded[j])}
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
+    joined = {(i, j) for j in range(len(texts)) for i in range(j) if classes[i] == classes[j]}
+    assert len(joined & links) >= 0.9 * len(links)
+    assert all(classes[j] % 60 == j % 60 for j in range(len(texts)))  # edited texts only ever join their own original
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "a", 5, "x"), (2, "a", 6, "y"), (3, "b", 7, "z")], "doc_id BIGINT, text STRING, row INT, doc STRING")
+    for drop in (drop_exact_duplicates, drop_near_duplicates):
+        left = drop(spark, docs, "")
+        assert left.columns == docs.columns
+        assert len(left.collect()) == 2

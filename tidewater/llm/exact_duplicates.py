@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.llm.slots import roughly_in, without
+from tidewater.llm.row_ids import with_row_ids
+from tidewater.operators.slots import roughly_in, without
 from tidewater.sources.tables import read_table
 from tidewater.streaming.control import run, with_trigger
 from tidewater.streaming.updates import UpdateLog, latest_rows
@@ -146,9 +147,9 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each distinct text, the one marked as kept, with the columns as they were.
 
-    Rows are told apart by a number written with them, so ids may be repeated, shared by texts, or null.
+    Rows are told apart by a number of their own, so ids may be repeated, shared by texts, or null.
     """
-    numbered = materialized(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    marked = _marked_places(numbered, F.col("_row"), sha256)
-    dropped = materialized(marked.where("NOT kept").select(F.col("place").alias("_row")), "dropped")
-    return without(numbered, dropped, "_row").drop("_row")
+    rows = with_row_ids(docs)
+    marked = _marked_places(rows.select("doc.doc_id", "doc.text", "row"), F.col("row"), sha256)
+    dropped = materialized(marked.where("NOT kept").select(F.col("place").alias("row")), "dropped")
+    return without(rows, dropped, "row").select("doc.*")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.slots import roughly_in, without
+from tidewater.operators.slots import roughly_in, without
 from tidewater.workspace import materialized, ship_with_udfs
 
 ship_with_udfs(__name__)
