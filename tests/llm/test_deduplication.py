@@ -181,7 +181,8 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     classes = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
     joined = {(i, j) for j in range(len(texts)) for i in range(j) if classes[i] == classes[j]}
     assert len(joined & links) >= 0.9 * len(links)
-    assert all(classes[j] % 60 == j % 60 for j in range(len(texts)))  # edited texts only ever join their own original
+    original = [*range(60), *(i for i in range(60) for _ in range(3))]
+    assert all(original[classes[j]] == original[j] for j in range(len(texts)))
 
 
 def test_columns_named_like_internal_ones_stay(spark):

@@ -80,7 +80,7 @@ class ToxicityModel:
 
         def of_word(raw: bytes) -> float:
             value = sum(weights.get(f, 0.0) for f in word_features(raw.decode("utf-8", "replace")))
-            if len(known) < 1_000_000:
+            if len(known) < 200_000:
                 known[raw] = value
             return value
 
