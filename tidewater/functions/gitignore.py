@@ -48,26 +48,30 @@ _PARTS = re.compile(
       | (?P<name>(?:^|(?<=/))\*(?=/|$))          # any one name
       | (?P<run>\*+)
       | (?P<one>\?)
-      | \[(?P<not>[!^]?)(?P<set>\]?[^\]]*)\]
+      | \[(?P<not>[!^]?)(?P<set>\]?(?:\[:[a-z]+:\]|[^\]])*)\]
       | \\(?P<escaped>.)
       | (?P<dangling>\\$)
       | (?P<plain>.)""",
     re.VERBOSE | re.DOTALL,
 )
+# Named sets of characters and the Java classes of the same ASCII characters.
+_NAMED = {n.lower(): f"\\p{{{n}}}" for n in ("Alnum", "Alpha", "Blank", "Cntrl", "Digit", "Graph", "Lower", "Print", "Punct", "Space", "Upper", "XDigit")}
 _FIXED = {"folders": "(?:.*/)?", "inside": ".+", "name": "[^/]+", "run": "[^/]*", "one": "[^/]"}
 
 
 def _literal(text: str) -> str:
     """``text`` as a Java regex that matches just it, inside a character class or outside."""
-    return "".join(f"\\x{{{ord(c):X}}}" for c in text)
+    return "".join(c if c.isascii() and c.isalnum() else f"\\x{{{ord(c):X}}}" for c in text)
 
 
 def _set(members: str) -> str:
-    """The inside of a character class: single characters, and ranges such as ``a-z``."""
-    parts = re.findall(r"(.)-(.)|(.)", members, re.DOTALL)
-    if any(low > high for low, high, _ in parts):
+    """The inside of a character class: single characters, ranges such as ``a-z``, and named sets such as ``[:alpha:]``."""
+    parts = re.findall(r"\[:([a-z]+):\]|(.)-(.)|(.)", members, re.DOTALL)
+    if any(low > high for _, low, high, _ in parts):
         raise InvalidPattern(f"range with its ends swapped in [{members}]")
-    return "".join(_literal(c) if c else f"{_literal(low)}-{_literal(high)}" for low, high, c in parts)
+    if any(name and name not in _NAMED for name, *_ in parts):
+        raise InvalidPattern(f"unknown set in [{members}]")
+    return "".join(_NAMED[name] if name else _literal(c) if c else f"{_literal(low)}-{_literal(high)}" for name, low, high, c in parts)
 
 
 def _part(found: re.Match) -> str:
@@ -75,7 +79,8 @@ def _part(found: re.Match) -> str:
     if kind == "dangling":
         raise InvalidPattern("nothing after the last backslash")
     if kind == "set":
-        return f"[{'^' if found['not'] else ''}{_set(found['set'])}]"
+        members = _set(found["set"])  # none of them ever matches a slash
+        return f"[^/{members}]" if found["not"] else f"[{members}&&[^/]]"
     return _FIXED.get(kind) or _literal(found[kind])
 
 

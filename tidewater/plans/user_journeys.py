@@ -64,3 +64,51 @@ def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count("*").alias("users"))
     cohort_users = F.max(F.when(F.col("weeks_later") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
     return active.withColumn("cohort_users", cohort_users).withColumn("share", F.col("users") / F.col("cohort_users"))
+
+
+FUNNEL_DAYS = 7
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day with page views: how many of its viewers went on to fill a cart, and then bought, within a week."""
+    events = user_events_typed(spark, tables_dir).where("user_id IS NOT NULL AND event_time IS NOT NULL")
+    return funnel(events.select("user_id", "event_type", F.unix_micros("event_time").alias("at"), utc_date(F.col("event_time")).alias("day")))
+
+
+def funnel(events: DataFrame) -> DataFrame:
+    """``day``, ``viewers``, ``carted`` and ``bought`` from ``events`` (user_id, event_type, at in microseconds, day).
+
+    A user's week starts at the first page view of a day. An ``add_to_cart`` after it and a ``purchase`` after that
+    count if they lie within the week. Each user's events are cut into spans of one week, and a span is looked at
+    together with the next one only, so a very active user's history is never sorted in one task.
+    """
+    week = FUNNEL_DAYS * 24 * MICROS_PER_HOUR
+    span = F.floor(F.col("at") / F.lit(week))
+    views = events.where("event_type = 'page_view'").groupBy("user_id", "day").agg(F.min("at").alias("at"))
+    views = views.select("user_id", "day", "at", F.lit("view").alias("kind"), span.alias("span"))
+    later = events.where("event_type IN ('add_to_cart', 'purchase')").select("user_id", "at", F.col("event_type").alias("kind")).distinct()
+    later = later.select("user_id", F.lit(None).cast("date").alias("day"), "at", "kind", F.explode(F.array(span, span - 1)).alias("span"))
+    ahead = Window.partitionBy("user_id", "span").orderBy("at").rangeBetween(1, week)
+    steps = views.unionByName(later).withColumn("purchase", F.min(F.when(F.col("kind") == "purchase", F.col("at"))).over(ahead))
+    in_cart = F.col("kind") == "add_to_cart"
+    steps = steps.withColumn("carts", F.count(F.when(in_cart, 1)).over(ahead))
+    steps = steps.withColumn("bought_at", F.min(F.when(in_cart, F.col("purchase"))).over(ahead))
+    return steps.where("kind = 'view'").groupBy("day").agg(
+        F.count("*").alias("viewers"),
+        F.count_if(F.col("carts") > 0).alias("carted"),
+        F.count_if(F.col("bought_at") <= F.col("at") + week).alias("bought"),
+    )
+
+
+# DuckDB: the funnel over typed user events.
+PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT user_id, event_type, event_time AS t FROM user_events_typed
+           WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+v AS (SELECT user_id, CAST(t AS DATE) AS day, min(t) AS t FROM e WHERE event_type = 'page_view' GROUP BY ALL),
+c AS (SELECT v.user_id, v.day, v.t, min(e.t) AS cart FROM v LEFT JOIN e ON e.user_id = v.user_id
+      AND e.event_type = 'add_to_cart' AND e.t > v.t AND e.t <= v.t + INTERVAL 168 HOUR GROUP BY ALL)
+SELECT day, count(*) AS viewers, count(cart) AS carted,
+       count(*) FILTER (EXISTS (SELECT 1 FROM e WHERE e.user_id = c.user_id AND e.event_type = 'purchase'
+                                AND e.t > c.cart AND e.t <= c.t + INTERVAL 168 HOUR)) AS bought
+FROM c GROUP BY day
+"""

@@ -79,7 +79,7 @@ def append_once(values: DataFrame, archive_path: str, topic: str, partitions: in
     over ``partitions`` in turn; no two of an archive share an offset.
     """
     spark, archive_path, batch = values.sparkSession, archive_path.rstrip("/"), quote(batch, safe="")
-    target = f"{archive_path}/append-{batch}"
+    target = f"{archive_path}/append={batch}"
     if path_exists(spark, f"{target}/_SUCCESS"):
         return False
     written = materialized(values.select(F.col("value").cast("binary").alias("value")), "messages")
