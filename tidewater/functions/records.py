@@ -82,22 +82,26 @@ def _decoded(value: Column, schema: str) -> Column:
     text = payload_text(value)
     parsed = F.from_json(text, read.add(CORRUPT_FIELD, StringType()), options)
 
-    last = F.from_json(F.when(_repeats_a_name(text, fields), text), StructType([StructField(f.name, VariantType()) for f in fields]))
-    columns, misfit = [], F.lit(False)
-    for f in fields:
-        member = parsed[f.name]
-        if kinds[f.name]:
-            fits = F.schema_of_variant(member).rlike(f"^(?:{kinds[f.name]})$")
-            given = member.isNotNull() & ~F.is_variant_null(member)
-            member = F.when(fits, F.try_variant_get(member, "$", f.dataType.simpleString()))
-            misfit = misfit | (given & member.isNull())
-        else:
-            overruled = F.coalesce(_misfit(last[f.name], f.dataType), F.lit(False))
-            member = F.when(~overruled, member)
-            misfit = misfit | overruled
-        columns.append(member.alias(f.name))
-    corrupt = F.coalesce(parsed[CORRUPT_FIELD], F.when(misfit, text))
-    return F.when(parsed.isNotNull(), F.struct(*columns, corrupt.alias(CORRUPT_FIELD)))
+    last = F.from_json(text, StructType([StructField(f.name, VariantType()) for f in fields]))
+
+    def checked(overrule: bool) -> Column:
+        columns, misfit = [], F.lit(False)
+        for f in fields:
+            member = parsed[f.name]
+            if kinds[f.name]:
+                fits = F.schema_of_variant(member).rlike(f"^(?:{kinds[f.name]})$")
+                given = member.isNotNull() & ~F.is_variant_null(member)
+                member = F.when(fits, F.try_variant_get(member, "$", f.dataType.simpleString()))
+                misfit = misfit | (given & member.isNull())
+            elif overrule:
+                overruled = F.coalesce(_misfit(last[f.name], f.dataType), F.lit(False))
+                member = F.when(~overruled, member)
+                misfit = misfit | overruled
+            columns.append(member.alias(f.name))
+        corrupt = F.coalesce(parsed[CORRUPT_FIELD], F.when(misfit, text))
+        return F.when(parsed.isNotNull(), F.struct(*columns, corrupt.alias(CORRUPT_FIELD)))
+
+    return F.when(_repeats_a_name(text, fields), checked(True)).otherwise(checked(False) if any(kinds.values()) else parsed)
 
 
 def decode_json(value: Column, schema: str) -> Column:
