@@ -90,6 +90,8 @@ def one_copy_each(records: DataFrame) -> DataFrame:
     """
     counted = records.groupBy(*RECORD_KEY).agg(F.count("*").alias("copies"))
     repeated = materialized(counted.where("copies > 1").select(*RECORD_KEY), "repeated-records")
+    if repeated.isEmpty():
+        return records
     single, rest = parted(records, repeated, *RECORD_KEY)
     return single.unionByName(rest.dropDuplicates(list(RECORD_KEY)))
 
