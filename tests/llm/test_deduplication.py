@@ -1,7 +1,7 @@
 """Exact and near duplicates, and packing on small made-up texts."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -150,6 +150,14 @@ def test_packing_loses_nothing_and_keeps_conflicts_apart(spark):
     assert pack(frame.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_packed_in_many_groups(spark):
+    docs = spark.range(3_000).selectExpr("7L AS doc_id", "10L AS length", "'a' AS source", "1L AS cluster")
+    rows = pack(docs, capacity=100, group_pieces=100).collect()
+    assert len({r.sequence for r in rows}) == len(rows) == 3_000
+    groups = Counter(r.sequence >> 32 for r in rows)
+    assert len(groups) == 30 and max(groups.values()) < 200
+
+
 def test_near_duplicates_are_found_among_many_texts_with_one_passage(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CROWD", 4)
     draw = random.Random(11)

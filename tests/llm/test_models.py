@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from tidewater.llm.language import UNKNOWN, fit_languages, with_language
+from tidewater.llm.language import BLOCK_COSTS, UNKNOWN, CharacterModel, fit_languages, sequences, tally, with_cross_entropy, with_language
 from tidewater.llm.quality import fit_quality, with_quality
 from tidewater.llm.toxicity import fit_toxicity, with_toxicity
 from tidewater.llm.words import labelled_sample, text_sample
@@ -53,6 +54,20 @@ def test_classifiers_without_both_labels_score_everything(spark, labels):
         assert all(0 <= s <= 1 for s in _scores(spark, add, model, ["a text", *ODD], column))
 
 
+def test_quality_learns_from_the_ends_of_long_texts():
+    draw = random.Random(4)
+    good = "when the evening light fell across quiet fields people gathered their tools and spoke about harvest".split()
+    junk = "CLICK buy NOW $$$ free!!! WIN cheap pills 100% >>> offer".split()
+
+    def some(words, n):
+        return " ".join(draw.choices(words, k=n))
+
+    # Made up: bad texts start like good ones and turn into advertising after 20,000 words.
+    texts = [some(good, 22_000) if i % 4 < 2 else f"{some(good, 20_000)} {some(junk, 2_000)}" for i in range(40)]
+    model = fit_quality(texts, [int(i % 4 < 2) for i in range(40)], dictionary_bytes=4_000)
+    assert b"cheap" in model.bad and b"cheap" not in model.good
+
+
 def test_quality_tells_prose_from_junk(spark):
     draw = random.Random(2)
     good = "when the evening light fell across quiet fields people gathered their tools and spoke about harvest".split()
@@ -68,7 +83,8 @@ def test_quality_tells_prose_from_junk(spark):
     assert min(scores[:20]) > 0.7 > max(scores[20:40])
 
 
-def test_languages_of_unseen_texts(spark):
+@pytest.mark.parametrize("block_costs", [BLOCK_COSTS, 300], ids=["one block", "several blocks"])
+def test_languages_of_unseen_texts(spark, block_costs):
     draw = random.Random(3)
     words = {
         "de": "der hund läuft schnell über die straße und schläft danach ruhig".split(),
@@ -77,7 +93,8 @@ def test_languages_of_unseen_texts(spark):
     }
     rows = [(i, " ".join(draw.choices(w, k=20)), lang) for lang, w in words.items() for i in range(60)]
     rows += [(900, None, "de"), (901, "text", None), (902, "123", "xx")]
-    model = fit_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"))
+    model = fit_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"), block_costs)
+    assert (len(model.blocks) > 1) == (block_costs == 300)
     new = [" ".join(draw.choices(w, k=8)).upper() for w in words.values()] + [None, "", "12 ?", "漢字"]
     found = _scores(spark, with_language, model, new, "language")
     assert [f.lang for f in found[:6]] == ["de", "en", "fr", UNKNOWN, UNKNOWN, UNKNOWN]
@@ -85,6 +102,23 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= f.score <= 1 for f in found)
 
 
+def test_blocks_give_the_cross_entropy_of_one_whole_model(spark):
+    draw = random.Random(9)
+    rows = [(i, "".join(draw.choices("abcdé fgh漢字", k=80)), "xy"[i % 2]) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    model = fit_languages(docs, 500)
+    assert len(model.blocks) > 3
+    whole = []
+    for lang in model.languages:
+        grams, n = tally(np.concatenate([sequences(t) for _, t, own in rows if own == lang]))
+        whole.append(CharacterModel.fit(grams, n, *tally(np.unique(grams & 0xFFFFFFFF) & 0xFFFF)))
+    new = ["".join(draw.choices("abcdéz fgh漢字", k=50)) for _ in range(20)]
+    found = with_cross_entropy(spark.createDataFrame([(t,) for t in new], "text STRING"), model).collect()
+    for r in found:
+        grams = sequences(r.text)
+        assert r.language == pytest.approx([-np.log(m.probability(grams)).mean() for m in whole])
+
+
 def test_no_labelled_text_gives_no_language(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id BIGINT, text STRING, lang STRING")
     assert fit_languages(docs) is None

@@ -8,8 +8,8 @@ is found or a new one is opened.
 
 Documents longer than a sequence are cut into full sequences and a remainder;
 nothing is dropped. The work is dealt by hash into groups of a few thousand
-pieces, which are packed apart, so no task ever holds more than one group and
-the largest source is spread over all of them.
+pieces, which are packed apart, so no task ever holds more than one group. The
+largest source is spread over all of them, and so are rows that repeat.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.llm.row_ids import with_row_ids
 from tidewater.sources.tables import read_table
 from tidewater.workspace import ship_with_udfs
 
@@ -68,8 +69,13 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PI
     columns are left out.
     """
     length = F.greatest(F.coalesce(F.col("length").cast("long"), F.lit(0)), F.lit(0))
-    last = F.greatest(F.floor((length - 1) / capacity), F.lit(0))
-    pieces = docs.select("doc_id", "source", "cluster", length.alias("_n"), F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("piece")).select(
+
+    def last(n):
+        return F.greatest(F.floor((F.col(n) - 1) / capacity), F.lit(0))
+
+    rows = with_row_ids(docs.select("doc_id", "source", "cluster", length.alias("_n"))).select("row", "doc.*")
+    pieces = rows.select("row", "doc_id", "source", "cluster", "_n", F.explode(F.sequence(F.lit(0), last("_n").cast("int"))).alias("piece")).select(
+        "row",
         "doc_id",
         "source",
         "cluster",
@@ -77,9 +83,9 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PI
         (F.col("piece").cast("long") * capacity).alias("start"),
         F.least(F.lit(capacity), F.col("_n") - F.col("piece").cast("long") * capacity).cast("long").alias("length"),
     )
-    n = docs.agg(F.sum(last + 1)).first()[0] or 0
+    n = rows.agg(F.sum(last("_n") + 1)).first()[0] or 0
     groups = max(1, -(-n // group_pieces))
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "cluster"), F.lit(groups)))
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("row", "piece"), F.lit(groups)))
     out = T.StructType(
         [
             docs.select("doc_id").schema[0],

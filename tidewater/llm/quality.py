@@ -86,11 +86,9 @@ def _own_lines(texts: Sequence[str], labels: Sequence[int]) -> list[tuple[str, i
 
 
 def _dictionary(texts: list[str], size: int) -> bytes:
-    """A dictionary from pieces of ``texts``, taken in turn from each so that no long text fills it; may be empty."""
+    """A dictionary from all pieces of ``texts``, their ends as much as their starts; may be empty."""
     raw = [t.encode("utf-8") for t in texts if t]
-    room = 40 * size
-    share = max(PIECE_BYTES, room // max(len(raw), 1))
-    pieces = [b[i : i + PIECE_BYTES] for b in raw for i in range(0, min(len(b), share), PIECE_BYTES)]
+    pieces = [b[i : i + PIECE_BYTES] for b in raw for i in range(0, len(b), PIECE_BYTES)]
     try:
         return zstandard.train_dictionary(size, pieces).as_bytes()
     except zstandard.ZstdError:  # too few or too short samples
