@@ -119,6 +119,29 @@ def test_credentials_equal_a_plain_pattern_search():
         assert find_secrets(text, flat) == [(list(PATTERNS)[k], a, b) for a, k, b in sorted(want)]
 
 
+def test_random_strings_are_found_inside_longer_runs():
+    # Made up: none of these strings opens anything.
+    words = "customer shipping invoice address total handler validation factory session manager update service".split()
+    known = [f"{a}{s}{b.title()}{s}{c}" for s in "/_" for a in words for b in words for c in words]
+    seen = random_strings(6_000)
+    ratio = likelihood_ratio(seen + known, [1] * len(seen) + [0] * len(known))
+    draw = random.Random(12)
+    path = "com/api/internal/customers/accounts/session/"
+    access = "AKIAABCDEFGH2345"
+    for before, after in (("", ""), (path, ""), (path * 3, "/update/service/handler"), (f"{access}/", ""), ("", f"={access}")):
+        hits = 0
+        for _ in range(200):
+            token = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=24))
+            spans = [(a, b) for kind, a, b in find_secrets(before + token + after, ratio) if kind == "random"]
+            at = len(before)
+            hits += len(spans) == 1 and abs(spans[0][0] - at) <= 6 and abs(spans[0][1] - at - 24) <= 6
+        assert hits >= 180
+    assert find_secrets(path * 3, ratio) == []
+    token = "q7Zk2Xw9Lp4Vt8Rb3Nj6"
+    long = f"{path}{token}/" * 5_000
+    assert len(find_secrets(long, ratio)) == 5_000
+
+
 def test_random_strings_are_told_from_identifiers(spark):
     words = "customer shipping invoice address total handler validation factory session manager update service".split()
     known = [f"{a}_{b}_{c}" for a in words for b in words for c in words]

@@ -3,8 +3,9 @@
 Three forms are found by pattern: values assigned to names like ``password``,
 cloud access keys, and long hexadecimal runs. For everything else two Markov
 models of characters, one trained on random strings and one on ordinary
-identifiers, each give a long token its likelihood; a token that is clearly
-likelier as a random string is reported too.
+identifiers, each give a stretch of a long token its likelihood; a stretch that
+is clearly likelier as a random string is reported too, also within a path or
+beside a known form.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, takewhile
 
 import numpy as np
 import pandas as pd
@@ -29,8 +31,8 @@ SPANS = "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 SAMPLE_ROWS = 2_000
 SAMPLE_CHARS = 10_000_000
 RANDOM_LENGTH = 20
-#: Mean log-likelihood ratio per character from which a token counts as random.
-RATIO = 0.5
+#: Mean log-likelihood ratio per character from which ``RANDOM_LENGTH`` characters count as random.
+RATIO = 0.7
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -64,16 +66,30 @@ def likelihood_ratio(strings: Sequence[str], labels: Sequence[int]) -> np.ndarra
     )
 
 
-def randomness(token: str, ratio: np.ndarray) -> float:
-    """The mean of ``ratio`` over the pairs of characters of ``token``."""
+def random_stretches(token: str, ratio: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each stretch of ``token`` made of windows of ``RANDOM_LENGTH`` that look random.
+
+    The ends are trimmed to where the stretch is at its most random, as far as a whole window is left.
+    """
+    width = RANDOM_LENGTH - 1  # pairs in a window
     codes = np.frombuffer(token.encode("ascii", "replace"), np.uint8)
-    return float(ratio[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
+    sums = np.append(0, np.cumsum(ratio[codes[:-1], codes[1:]] - RATIO))
+    first = np.flatnonzero(sums[width:] >= sums[: len(sums) - width])
+    if not len(first):
+        return []
+    found = []
+    for windows in np.split(first, np.flatnonzero(np.diff(first) > width + 1) + 1):
+        low, high = int(windows[0]), int(windows[-1]) + width
+        start = low + int(sums[low : min(low + width, high - width) + 1].argmin())
+        least = max(high - width, start + width)
+        found.append((start, least + int(sums[least : high + 1].argmax()) + 1))
+    return found
 
 
 def find_secrets(text: str | None, ratio: np.ndarray) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive) of every secret in ``text``, by start and then by kind.
 
-    Spans of one kind do not overlap. Random-looking tokens are reported where no pattern found them.
+    Spans of one kind do not overlap. Random-looking stretches are reported between the patterns' spans.
     """
     if not text:
         return []
@@ -81,14 +97,22 @@ def find_secrets(text: str | None, ratio: np.ndarray) -> list[tuple[str, int, in
     lower = text.lower()
     if any(name in lower for name in _NAMES):
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
+    assigned = sorted((start, end) for _, start, end in found)
+    passed = 0
     for run in _RUN.finditer(text):
         token, at = run[0], run.start()
         inside = [("access", m.start() + at, m.end() + at) for m in _ACCESS.finditer(token) if len(m[0]) >= 16]
         inside += [("hex", m.start() + at, m.end() + at) for m in _HEX.finditer(token) if len(m[0]) >= 32]
-        if not inside and len(token) >= RANDOM_LENGTH and randomness(token, ratio) >= RATIO:
-            if not any(start < run.end() and at < end for _, start, end in found):
-                inside.append(("random", at, run.end()))
         found += inside
+        while passed < len(assigned) and assigned[passed][1] <= at:
+            passed += 1
+        taken = [(start, end) for _, start, end in inside]
+        taken += takewhile(lambda span: span[0] < run.end(), islice(assigned, passed, None))
+        free = at
+        for start, end in [*sorted(taken), (run.end(), run.end())]:
+            if start - free >= RANDOM_LENGTH:
+                found += [("random", free + a, free + b) for a, b in random_stretches(text[free:start], ratio)]
+            free = max(free, end)
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
