@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -45,14 +46,31 @@ def test_conversations_survive_the_round_trip(spark):
     turns = spark.createDataFrame(rows, "conv_id BIGINT, turn INT, role STRING, text STRING, ids STRING")
     formatted = format_conversations(turns, tokenizer.to_str())
     digests = {r.conv_id: r for r in conversation_digests(formatted, tokenizer.to_str()).collect()}
+    read = defaultdict(list)
     for r in formatted.collect():
-        written, read, trained = read_back(np.array(r.ids), np.array(r.loss_mask), tokenizer, tokenizer.get_vocab_size())
-        want = said[r.conv_id]
-        learned = "".join(text for role, text in want if role == "assistant")
-        assert (read, trained) == (want, learned)
-        d = digests[r.conv_id]
-        assert (d.n_turns, d.loss_chars, d.formatted_chars) == (len(want), len(learned), len(written))
+        read[r.conv_id].append((r.turn, *read_back(np.array(r.ids), np.array(r.loss_mask), tokenizer, tokenizer.get_vocab_size())))
+    for c, want in said.items():
+        written, roles, texts, trained = zip(*(t[1:] for t in sorted(read[c], key=lambda t: t[0])), strict=True)
+        assert list(zip(roles, texts, strict=True)) == want
+        assert trained == tuple(text if role == "assistant" else "" for role, text in want)
+        learned, d = "".join(trained), digests[c]
+        assert (d.n_turns, d.loss_chars, d.formatted_chars) == (len(want), len(learned), len("".join(written)))
         assert d.turns_sha256 == sha256("".join(f"{a}\n{b}\n" for a, b in want).encode()).hexdigest()
         assert d.loss_sha256 == sha256(learned.encode()).hexdigest()
     assert len(digests) == len(said)
-    assert format_conversations(turns.limit(0), tokenizer.to_str()).count() == 0
+    nothing = format_conversations(turns.limit(0), tokenizer.to_str())
+    assert conversation_digests(nothing, tokenizer.to_str()).count() == 0
+
+
+def test_a_conversation_may_span_many_batches(spark):
+    # Made up: one conversation with most turns, and large ids and none.
+    tokenizer = _bytes_only().to_str()
+    turns = spark.range(30_000).selectExpr(
+        "CASE WHEN id % 10 > 2 THEN 9007199254740993L WHEN id % 10 > 0 THEN NULL ELSE id END AS conv_id",
+        "CAST(id AS INT) AS turn", "'assistant' AS role", "concat('t', id) AS text",
+    )
+    found = {r.conv_id: r for r in conversation_digests(format_conversations(turns, tokenizer), tokenizer).collect()}
+    assert len(found) == 3_002
+    for key, kept in ((9007199254740993, lambda i: i % 10 > 2), (None, lambda i: 0 < i % 10 <= 2)):
+        said = "".join(f"t{i}" for i in range(30_000) if kept(i))
+        assert found[key].loss_sha256 == sha256(said.encode()).hexdigest()
