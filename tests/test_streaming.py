@@ -252,3 +252,24 @@ def test_update_log_keeps_the_latest_row_and_rewrites_a_repeated_batch_once(spar
     got = sorted(map(tuple, latest_rows(spark, f"{tmp_dir}/log", ("word",), schema).collect()), key=repr)
     assert got == sorted([("a", 3), ("b", 2), (None, 1)], key=repr)
     assert spark.read.parquet(f"{tmp_dir}/log").count() == 4
+
+
+def test_snapshots_spare_readers_the_old_batches_of_an_update_log(spark, tmp_dir):
+    from tidewater.streaming.updates import SNAPSHOTS, UpdateLog, latest_rows
+
+    path, schema = f"{tmp_dir}/log", "word STRING, count BIGINT"
+    log = UpdateLog(path, ("word",), every=3)
+    want = {}
+    for batch in range(14):
+        rows = {f"w{batch % 5}": batch, None: -batch}
+        want |= rows
+        log(spark.createDataFrame(list(rows.items()), schema).coalesce(1), batch)
+    snapshots = sorted(int(n) for n in os.listdir(f"{path}/{SNAPSHOTS}") if n.isdigit())
+    assert snapshots[0] == 2 and snapshots[-1] >= 8
+    # A snapshot that was not finished does not count.
+    os.makedirs(f"{path}/{SNAPSHOTS}/13")
+    current = latest_rows(spark, path, ("word",), schema)
+    assert {r.word: r["count"] for r in current.collect()} == want
+    read = {f.split("/log/")[1].rsplit("/", 1)[0] for f in current.inputFiles()}
+    assert read == {f"{SNAPSHOTS}/{snapshots[-1]}", *(f"batch={b}" for b in range(snapshots[-1] + 1, 14))}
+    assert latest_rows(spark, f"{tmp_dir}/none", ("word",), schema).count() == 0

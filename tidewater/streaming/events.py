@@ -63,7 +63,7 @@ def start_minute_counts(
     writer = (
         minute_counts(events, allowed_lateness)
         .writeStream.outputMode("update")
-        .foreachBatch(UpdateLog(log_dir))
+        .foreachBatch(UpdateLog(log_dir, MINUTE_COUNTS_KEYS))
         .option("checkpointLocation", checkpoint)
         .queryName("minute-counts")
     )
@@ -102,7 +102,7 @@ def start_windowed_counts(
     writer = (
         windowed_counts(events, window, watermark)
         .writeStream.outputMode("update")
-        .foreachBatch(UpdateLog(log_dir))
+        .foreachBatch(UpdateLog(log_dir, WINDOW_COUNTS_KEYS))
         .option("checkpointLocation", checkpoint)
         .queryName("windowed-counts")
     )

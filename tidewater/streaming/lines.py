@@ -48,7 +48,7 @@ def start_word_count(
     writer = (
         count_tokens(lines)
         .writeStream.outputMode("update")
-        .foreachBatch(UpdateLog(log_dir))
+        .foreachBatch(UpdateLog(log_dir, ("word",)))
         .option("checkpointLocation", checkpoint)
         .queryName("word-count")
     )
