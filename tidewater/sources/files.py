@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.text import strip_one_cr
+from tidewater.sources.csv_records import csv_records
 
 # CSV options that keep values exactly: no trimming of outer spaces, quotes
 # doubled inside quoted fields, line breaks inside quotes, and a null spelt as
-# U+FFFF, which Unicode bars from texts. With quoted line breaks a file is read by
-# one task, so large tables should come in several files.
+# U+FFFF, which Unicode bars from texts.
 EXACT_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -50,8 +51,17 @@ def read_csv(
 ) -> DataFrame:
     """Headed CSV. With no ``schema`` the types are inferred, which costs an extra pass.
 
-    ``exact`` uses :data:`EXACT_CSV_OPTIONS`, matching :func:`tidewater.sinks.files.write_csv`.
+    ``exact`` uses :data:`EXACT_CSV_OPTIONS`, matching :func:`tidewater.sinks.files.write_csv`. Spark reads
+    such a file in one task. If any is larger than one task should read, and a ``schema`` is given, all are read
+    in blocks instead (see :mod:`tidewater.sources.csv_records`), with equal rows; columns then go by position.
     """
+    if exact and schema is not None and not options and _any_larger_than_a_task(spark, paths):
+        fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        records = csv_records(spark, [paths] if isinstance(paths, str) else paths)
+        # The parser of single records takes U+FFFF for their end, so nulls are spelt as U+FFFE, no character either.
+        record = F.translate("record", EXACT_CSV_OPTIONS["nullValue"], "\ufffe")
+        options = EXACT_CSV_OPTIONS | {"nullValue": "\ufffe"}
+        return records.select(F.from_csv(record, fields.toDDL(), options).alias("r")).select("r.*")
     reader = spark.read.option("header", "true")
     if exact:
         reader = reader.options(**EXACT_CSV_OPTIONS)
@@ -63,6 +73,13 @@ def read_csv(
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
+def _any_larger_than_a_task(spark: SparkSession, paths: str | Sequence[str]) -> bool:
+    """Whether a file at ``paths`` has more bytes than Spark gives to one task where it can split files."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    return not files.where(F.col("length") > limit).select("path").isEmpty()
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """JSON Lines files read with a declared schema (no inference pass)."""
     return spark.read.schema(schema).options(**options).json(path)
