@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import drop_contaminated, find_items, hit_words
-from tidewater.llm.license_scan import LICENSES, PHRASES, with_licenses
+from tidewater.llm.license_scan import LICENSES, PHRASES, SENTENCES, with_licenses
 from tidewater.llm.secret_scan import find_secrets, likelihood_ratio, random_strings, with_secrets
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -61,7 +61,7 @@ def test_license_phrases_equal_a_search_and_overlaps_are_resolved(spark):
     draw = random.Random(8)
     parts = ["gnu", "General", "public", "license", "apache", "cc", "BY", "mit", "é", "version", "2", "by-cc"]
     texts = [draw.choice([" ", "-", ".\n"]).join(draw.choices(parts, k=draw.randrange(50))) for _ in range(60)]
-    texts += ["MIT License MIT license", "GNU General Public License", "écc by", "cc\tby", None, "", "!"]
+    texts += ["a\x01b \x01", "\x01", "MIT License MIT license", "GNU General Public License", "écc by", "cc\tby", None, "", "!"]
     rows = with_licenses(spark.createDataFrame([(t, 1) for t in texts], "text STRING, licenses INT")).collect()
     for r in rows:
         words = _words(r.text)
@@ -72,6 +72,25 @@ def test_license_phrases_equal_a_search_and_overlaps_are_resolved(spark):
     assert "apache" not in {d.label for d in with_licenses(one).first().licenses.detections}
 
 
+def test_license_texts_are_known_without_their_names(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:",
+        "bsd-3-clause": "Neither the name of the owner nor the names of its contributors may be used to endorse or promote products derived from this software",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above",
+        "0bsd": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "": "Permission is granted to any person obtaining a copy of this book.",
+    }
+    rows = with_licenses(spark.createDataFrame(list(texts.items()), "label STRING, text STRING")).collect()
+    assert {r.label: [d.label for d in r.licenses.detections] for r in rows} == {label: [label] if label else [] for label in texts}
+
+
+def test_every_sentence_of_a_license_is_found_alone(spark):
+    cases = [(label, t) for label, pattern in SENTENCES for t in sorted(_alternatives(pattern))]
+    rows = with_licenses(spark.createDataFrame(cases, "label STRING, text STRING")).collect()
+    assert [(r.label, r.text) for r in rows if r.label not in {d.label for d in r.licenses.detections}] == []
+
+
 def _alternatives(pattern):
     """Every text that ``pattern`` stands for, with gaps left empty."""
     pattern = pattern.replace(".{0,40}", "").replace(".{0,20}", "").replace("[1-4]", "(?:1|4)").replace("[123]", "(?:1|3)").replace("[cs]", "(?:c|s)")

@@ -3,10 +3,11 @@
 A text is folded to lower-case words with single spaces. Each rule is a regular
 expression over that form and only runs where a fixed part of one of its
 alternatives occurs; no rule runs on a text that has none of these parts. Both
-filters are derived from the expressions, so they never hide a match. Rules have a priority, by how surely they name a license. Where
-detections overlap, one that lies inside another of the same or a higher
-priority is dropped, so "Apache License, Version 2.0" is reported as that and
-not also as some Apache license.
+filters are derived from the expressions, so they never hide a match. Rules
+have a priority, by how surely they name a license. Where detections overlap,
+one that lies inside another of the same or a higher priority is dropped, so
+"Apache License, Version 2.0" is reported as that and not also as some Apache
+license. License texts are also known by sentences of their own.
 """
 
 from __future__ import annotations
@@ -94,6 +95,22 @@ LICENSES = (
     ("ncsa", "(?:university of illinois )?ncsa open source license", "ncsa", "opensource org licenses? ncsa"),
     ("proprietary", "all rights reserved", "licenseref proprietary", "proprietary license agreement"),
 )
+# Sentences of the license texts themselves, which often stand without the license's name: label and expression.
+SENTENCES = (
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-3-clause", "nor the names of (?:its |any )?contributors may be used to endorse or promote products derived from this software"),
+    ("isc", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("apache", "you may not use this file except in compliance with the license"),
+    ("gpl", "this program is free software you can redistribute it and or modify it"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license"),
+    ("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed"),
+)
 #: Priorities of the kinds of rules, surest first, and the score each gives.
 SCORES = {1: 1.0, 2: 0.95, 3: 0.9}
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -116,9 +133,9 @@ def rules() -> list[tuple[int, str, list[str], str]]:
     """Priority, label, keywords and expression of every rule; a match contains one of the keywords at least.
 
     Each license has one for an SPDX tag, one for a statement that something is under it, one for the address
-    of its text, and one for its bare name.
+    of its text, and one for its bare name. Some have more for sentences of their text, as sure as a statement.
     """
-    found = []
+    found = [(2, label, sorted({max(parts, key=len) for parts in fixed_parts(f" {x}")}), f" {x}(?= )") for label, x in SENTENCES]
     for label, name, spdx, address in LICENSES:
         under = " (?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?"
         for priority, start, what in ((1, " spdx license identifier ", spdx), (1, under, name), (2, " ", address), (3, " ", name)):
@@ -129,7 +146,7 @@ def rules() -> list[tuple[int, str, list[str], str]]:
 
 def _notice() -> str:
     """An expression that finds something in every text, as it was written, in which a rule or phrase matches."""
-    expressions = [f" {p}" for p in PHRASES] + [f" {x}" for _, name, _, address in LICENSES for x in (name, address)]
+    expressions = [f" {x}" for x in (*PHRASES, *(x for _, x in SENTENCES))] + [f" {x}" for _, name, _, address in LICENSES for x in (name, address)]
     parts = {max(p, key=len) for x in expressions for p in fixed_parts(x) if not any("licen" in part for part in p)}
     least = sorted(p for p in parts if not any(q != p and q in p for q in parts))
     inner, starting = ("|".join(p.strip().replace(" ", "[^0-9a-z]+") for p in least if p.startswith(" ") == word) for word in (False, True))
@@ -194,7 +211,7 @@ def with_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    folded = F.translate(F.regexp_replace(text, f"(?:(?!{_WORD})[\\x00-\\x7F])+", " "), upper, lower)
+    spaced = F.trim(F.regexp_replace(text, f"(?:(?!{_WORD})[\\x00-\\x7F])+", " "))
     notice = text.rlike(_notice())
     book = F.array(
         *(
@@ -203,7 +220,7 @@ def with_licenses(docs: DataFrame) -> DataFrame:
             for k in keywords  # a match found by two keywords counts once, as overlaps are resolved
         )
     )
-    one = F.filter(F.array(F.concat(F.lit(" "), F.trim(folded), F.lit(" "))), lambda t: F.length(t) > 2)
+    one = F.filter(F.array(F.concat(F.lit(" "), F.translate(spaced, upper, lower), F.lit(" "))), lambda t: F.length(t) > 2)
 
     def phrases(t: Column) -> Column:
         places = [
@@ -226,7 +243,7 @@ def with_licenses(docs: DataFrame) -> DataFrame:
     return docs.withColumn(
         "licenses",
         F.struct(
-            F.length(F.regexp_replace(F.regexp_replace(text, f"{_WORD}+", "\x01"), "[^\x01]+", "")).cast("long").alias("n_words"),
+            F.when(spaced == "", 0).otherwise(_spaces(spaced) + 1).cast("long").alias("n_words"),
             F.coalesce(F.when(notice, F.flatten(F.transform(one, phrases))), F.array()).alias("phrases"),
             F.coalesce(F.when(notice, F.flatten(F.transform(one, detections))), F.array()).alias("detections"),
         ),
