@@ -113,7 +113,7 @@ SENTENCES = (
 )
 #: Priorities of the kinds of rules, surest first, and the score each gives.
 SCORES = {1: 1.0, 2: 0.95, 3: 0.9}
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def fixed_parts(pattern: str) -> list[list[str]]:
@@ -211,7 +211,7 @@ def with_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    spaced = F.trim(F.regexp_replace(text, f"(?:(?!{_WORD})[\\x00-\\x7F])+", " "))
+    spaced = F.trim(F.regexp_replace(text, _BETWEEN_WORDS, " "))
     notice = text.rlike(_notice())
     book = F.array(
         *(
