@@ -174,6 +174,16 @@ def test_near_duplicates_are_found_among_many_texts_with_one_passage(spark, monk
     assert sum(classes[i] == i - 1 for i in texts if i % 2) >= 297
 
 
+def test_every_pair_in_a_crowd_is_found(spark, monkeypatch):
+    # one sketch for all texts: copies with a word more lie among many unlike texts of lengths between theirs
+    monkeypatch.setattr(OrderMinHash, "sketch", lambda self, folded: np.zeros(1, np.int64))
+    monkeypatch.setattr(near_duplicates, "CROWD_PART", 40)
+    texts = {i: " ".join(f"w{i}x{k}" for k in range(50 + i % 9)) for i in range(0, 120, 2)}
+    texts |= {i + 1: f"{t} {'more ' * 8}" for i, t in texts.items() if i % 6 == 0 and 0 < i < 118}
+    got = near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in texts}
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(13)
     texts = [[f"w{draw.randrange(400)}" for _ in range(draw.randrange(30, 120))] for _ in range(60)]

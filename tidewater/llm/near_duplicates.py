@@ -11,21 +11,22 @@ are near duplicates if at least 0.8 of the longer text's words line up.
 Texts under one sketch are first compared with the first and the last of them,
 which joins a family of copies with as many comparisons as it has texts. What
 is then still in different classes is compared pair by pair. Texts that quote
-one long passage share sketches in crowds without being copies; such a crowd is
-split by further sketches first, which real copies share as well, so the pairs
-grow with the number of texts and not with its square. Classes are the
+one long passage share sketches in crowds without being copies. In a crowd the
+words of each two texts are counted against each other first, in bulk: texts
+that line up also have that many words in common, so no pair is lost, and few
+are left to align. Such counts grow with the square of a crowd. Classes are the
 connected components of the confirmed links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.row_ids import with_row_ids
@@ -41,8 +42,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 PICKED = 3
-#: More classes than this under one sketch are told apart by further sketches, this many for each, up to so often.
-CROWD, FURTHER, SPLITS = 8, 2, 3
+#: More classes than this under one sketch have their words counted against each other before they are aligned.
+CROWD = 8
+#: About so many texts of a crowd are held at a time, twice.
+CROWD_PART = 1_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -175,7 +178,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
         sketches.groupBy("digest").agg(F.min(F.struct("doc_id", "sketches", "words")).alias("f")).select("digest", "f.*"),
         "distinct-texts",
     )
-    buckets = firsts.select(F.col("doc_id").alias("a"), F.posexplode("sketches").alias("at", "sketch"))
+    buckets = firsts.select(F.col("doc_id").alias("a"), F.explode("sketches").alias("sketch"))
     ends = materialized(
         buckets.groupBy("sketch").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high"), "bucket-ends"
     )
@@ -187,7 +190,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     )
     links = materialized(_confirmed(texts, pairs, least), "links-to-ends")
     roots = components(links)
-    apart = materialized(_apart(buckets.join(ends, "sketch").where("a <> low AND a <> high"), firsts, roots, least), "candidates-apart")
+    apart = materialized(_apart(buckets.join(ends, "sketch").where("a <> low AND a <> high"), firsts, texts, roots, least), "candidates-apart")
     if not apart.isEmpty():
         roots = components(links.unionByName(_confirmed(texts, apart, least)))
     classes = materialized(
@@ -200,42 +203,81 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     return marked.unionByName(docs.where("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id")))
 
 
-def _apart(buckets: DataFrame, firsts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+def _apart(buckets: DataFrame, firsts: DataFrame, texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) of texts under one sketch of ``buckets`` that ``roots`` has in different classes.
 
-    Pairs whose numbers of words alone rule out a share of ``least`` are left out. Classes are paired before
-    their texts, so the texts of one class never meet each other. Where more than ``CROWD`` classes share a
-    sketch, as those that quote one passage do, only texts that share a further sketch are paired. In what is
-    still a crowd after ``SPLITS`` further sketches, each text is paired with the two that come next in length.
+    Pairs whose numbers of words alone rule out a share of ``least`` are left out; where more than ``CROWD``
+    classes share a sketch, so are those with too few words in common. Classes are paired before their texts,
+    so the texts of one class never meet each other.
     """
-    classed = buckets.select("sketch", "at", "a").join(roots.withColumnRenamed("node", "a"), "a", "left")
-    mixed = materialized(classed.select("sketch", "at", "a", F.coalesce("root", "a").alias("class")), "texts-by-sketch")
-    found = []
-    for _ in range(SPLITS):
-        kinds = mixed.groupBy("sketch", "class").agg(F.lit(1).alias("one")).groupBy("sketch").agg(F.count("*").alias("classes"))
-        kinds = materialized(kinds.where("classes > 1"), "classes-by-sketch")
-        crowded = kinds.where(F.col("classes") > CROWD)
-        found.append(_pairs(mixed.join(kinds.where(F.col("classes") <= CROWD), "sketch", "left_semi"), firsts, least))
-        if crowded.isEmpty():
-            break
-        sketches = firsts.select(F.col("doc_id").alias("a"), "sketches")
-        mixed = mixed.join(crowded, "sketch", "left_semi").join(sketches, "a")
-        further = F.explode(F.transform(F.sequence(F.lit(1), F.lit(FURTHER)), lambda k: F.pmod(F.col("at") + k, F.size("sketches"))))
-        mixed = mixed.select("sketch", "a", "class", "sketches", further.alias("at"))
-        both = F.xxhash64("sketch", F.col("sketches")[F.col("at")]).alias("sketch")
-        mixed = materialized(mixed.select(both, "at", "a", "class"), "texts-by-sketches")
-    else:
-        found.append(_neighbours(mixed, firsts))
-    return reduce(DataFrame.unionByName, found).distinct()
-
-
-def _neighbours(mixed: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Each text of ``mixed`` (sketch, a, class) with the next two of its sketch by number of words."""
-    by_length = Window.partitionBy("sketch").orderBy("words", "a")
-    texts = mixed.join(firsts.select(F.col("doc_id").alias("a"), "words"), "a")
-    following = F.array(*(F.lead("a", i).over(by_length) for i in (1, 2)))
-    paired = texts.select("a", following.alias("next")).select("a", F.explode("next").alias("b"))
-    return paired.where("a <> b")
+    classed = buckets.select("sketch", "a").join(roots.withColumnRenamed("node", "a"), "a", "left")
+    mixed = materialized(classed.select("sketch", "a", F.coalesce("root", "a").alias("class")), "texts-by-sketch")
+    kinds = mixed.groupBy("sketch", "class").agg(F.lit(1).alias("one")).groupBy("sketch").agg(F.count("*").alias("classes"))
+    kinds = materialized(kinds.where("classes > 1"), "classes-by-sketch")
+    crowded = kinds.where(F.col("classes") > CROWD)
+    few = _pairs(mixed.join(kinds.where(F.col("classes") <= CROWD), "sketch", "left_semi"), firsts, least)
+    if crowded.isEmpty():
+        return few.distinct()
+    return few.unionByName(_pairs_in_crowds(mixed.join(crowded, "sketch", "left_semi"), texts, least)).distinct()
+
+
+def word_bag(words: list[bytes]) -> np.ndarray:
+    """How many of ``words`` fall into each of a number of slots, a power of two that is at least their number."""
+    slots = max(256, 1 << len(words).bit_length())
+    return np.bincount([crc32(w) & slots - 1 for w in words], minlength=slots).astype("<u4")
+
+
+def sharing_words(bags: list[np.ndarray], marks: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of ``bags`` the later ones that may have a share of ``least`` of the longer text's words in common.
+
+    Slots never hide a common word, so every pair that has the share is found. Bags are not compared if a
+    column of ``marks`` has the same number for both.
+    """
+    slots = min(map(len, bags))
+    table = np.stack([b.reshape(-1, slots).sum(axis=0) for b in bags])
+    words = table.sum(axis=1).astype(np.int64)
+    table = table.astype(np.uint8 if table.max() < 256 else np.uint32)
+    for i in range(len(table) - 1):
+        fitting = np.minimum(words[i], words[i + 1 :]) >= least * np.maximum(words[i], words[i + 1 :])
+        others = i + 1 + np.flatnonzero(fitting & (marks[i + 1 :] != marks[i]).all(axis=1))
+        common = np.minimum(table[i], table[others]).sum(axis=1, dtype=np.int64)
+        yield i, others[common / np.maximum(words[i], words[others]) >= least]
+
+
+def _pairs_in_crowds(mixed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of texts of ``mixed`` (sketch, a, class) with one sketch, different classes and enough common words.
+
+    Texts are put into bands by length, so that fitting ones are in the same or in neighbouring bands. Two
+    neighbouring bands are compared together, in parts of bounded size that are paired with each other.
+    """
+
+    @F.pandas_udf("words INT, bag BINARY")
+    def counted(column: pd.Series) -> pd.DataFrame:
+        words = [fold(t).split() for t in column]
+        return pd.DataFrame({"words": [len(w) for w in words], "bag": [word_bag(w).tobytes() for w in words]})
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        bags = [np.frombuffer(b, "<u4") for b in rows["bag"]]
+        # Texts of one part meet where the part is paired with itself.
+        apart = rows["part"] if rows["low"].iloc[0] < rows["high"].iloc[0] else np.arange(len(rows))
+        marks = np.stack([pd.factorize(rows["class"])[0], np.asarray(apart)], axis=1)
+        ids = rows["a"].to_numpy()
+        pairs = [(np.full(len(others), ids[i]), ids[others]) for i, others in sharing_words(bags, marks, least)]
+        a, b = (np.concatenate(side) for side in zip(*pairs, strict=True)) if pairs else (ids[:0], ids[:0])
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    involved = roughly_in(texts, mixed.select(F.col("a").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
+    bags = involved.select(F.col("doc_id").alias("a"), counted("text").alias("w")).select("a", "w.*")
+    band = F.floor(F.log(F.greatest("words", F.lit(1))) / (1e-9 - float(np.log(least))))
+    placed = materialized(mixed.join(bags, "a").select("sketch", "a", "class", "bag", band.alias("band")), "crowds")
+    placed = placed.withColumn("upper", F.explode(F.array("band", F.col("band") + 1)))
+    sizes = placed.groupBy("sketch", "upper").agg(F.count("*").alias("n"), F.max("band").alias("band"))
+    sizes = sizes.where("n > 1 AND band = upper").select("sketch", "upper", F.ceil(F.col("n") / CROWD_PART).alias("parts"))
+    dealt = placed.join(sizes, ["sketch", "upper"]).withColumn("part", F.pmod(F.xxhash64("a"), "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    kind = mixed.schema["a"].dataType.simpleString()
+    return dealt.groupBy("sketch", "upper", "low", "high").applyInPandas(compared, f"a {kind}, b {kind}")
 
 
 def _pairs(mixed: DataFrame, firsts: DataFrame, least: float) -> DataFrame:
