@@ -1,5 +1,8 @@
 """The stored employee table and reviewer suggestions, on small made-up inputs."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tidewater.plans.change_review import suggest_reviewers
@@ -36,3 +39,23 @@ def test_reviewers_are_the_most_active_in_the_folders(spark, tmp_dir):
     spark.createDataFrame(files, "change_id BIGINT, filename STRING").write.parquet(f"{tmp_dir}/change_files.parquet")
     got = sorted(tuple(r) for r in suggest_reviewers(spark, tmp_dir).collect())
     assert got == [(3, 1, "ann", 1), (4, 1, "ann", 2), (4, 2, "bob", 2), (4, 3, "abe", 1)]
+
+
+def test_reviewers_equal_a_count_over_all_authors(spark, tmp_dir):
+    draw = random.Random(5)
+    changes = [(i, draw.choice("rs"), f"a{int(draw.paretovariate(0.7)) % 40}", draw.choice(["merged", "merged", "open"])) for i in range(600)]
+    folders = {i: set(draw.choices("abcdefgh", k=draw.randrange(1, 6))) for i, *_ in changes}
+    spark.createDataFrame(changes, "change_id BIGINT, repo STRING, author STRING, state STRING").write.parquet(f"{tmp_dir}/change_requests.parquet")
+    files = [(i, f"{f}/x") for i, own in folders.items() for f in own]
+    spark.createDataFrame(files, "change_id BIGINT, filename STRING").write.parquet(f"{tmp_dir}/change_files.parquet")
+    merged = Counter((repo, f, author) for i, repo, author, state in changes if state == "merged" for f in folders[i])
+    want = []
+    for i, repo, author, state in changes:
+        if state == "open":
+            scores = Counter()
+            for (r, f, a), n in merged.items():
+                if r == repo and f in folders[i] and a != author:
+                    scores[a] += n
+            best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:3]
+            want += [(i, rank, a, n) for rank, (a, n) in enumerate(best, 1)]
+    assert sorted(tuple(r) for r in suggest_reviewers(spark, tmp_dir).collect()) == sorted(want)

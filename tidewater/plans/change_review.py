@@ -223,30 +223,38 @@ def suggest_reviewers(spark: SparkSession, tables_dir: str, k: int = 3) -> DataF
 
     An author scores one point for each merged change in each folder that the open change touches. Changes
     that touch the same folders share one ranking, so a folder that most changes touch is ranked once.
+
+    Most authors of a folder are never scored: the totals of each folder's best authors give a score to beat,
+    and whoever reaches it in n folders has at least an n-th of it in one of them.
     """
     folder = F.regexp_extract("filename", r"(?s)^(.*)/", 1)
     folders = read_table(spark, tables_dir, "change_files").select("change_id", folder.alias("folder")).distinct()
     changes = read_table(spark, tables_dir, "change_requests").select("change_id", "repo", "author", "state").distinct()
     touched = materialized(changes.where("state IN ('merged', 'open')").join(folders, "change_id"), "touched-folders")
-    experience = touched.where("state = 'merged' AND author IS NOT NULL").groupBy("repo", "folder", "author").agg(
-        F.count("*").alias("merged")
-    )
+    merged = touched.where("state = 'merged' AND author IS NOT NULL").groupBy("repo", "folder", F.col("author").alias("reviewer"))
+    experience = materialized(merged.agg(F.count("*").alias("merged")), "experience")
     opened = touched.where("state = 'open'").groupBy("change_id", "repo", "author").agg(
         F.array_sort(F.collect_set("folder")).alias("folders")
     )
-    places = opened.select("repo", "folders").distinct()
-    scores = (
-        places.withColumn("folder", F.explode("folders"))
-        .join(experience, ["repo", "folder"])
-        .groupBy("repo", "folders", F.col("author").alias("reviewer"))
-        .agg(F.sum("merged").alias("score"))
-    )
-
-    def best_first(*group: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "reviewer"))
-
-    # One more than needed, as the change's own author drops out.
-    best = scores.withColumn("place", best_first("repo", "folders")).where(F.col("place") <= k + 1)
+    # A set of folders is named by the first change that touches it.
+    places = materialized(opened.groupBy("repo", "folders").agg(F.min("change_id").alias("place")), "folder-sets")
+    listed = places.select("repo", "place", F.size("folders").alias("n"), F.explode("folders").alias("folder"))
+
+    def best_first(*group: str, by: str = "score") -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(by), "reviewer"))
+
+    def scored(authors: DataFrame) -> DataFrame:
+        """The best of ``authors`` (repo, place, reviewer); one more than needed, as the change's own author drops out."""
+        each = authors.distinct().join(listed, ["repo", "place"]).join(experience, ["repo", "folder", "reviewer"])
+        totals = each.groupBy("repo", "place", "reviewer").agg(F.sum("merged").alias("score"))
+        return totals.withColumn("place_rank", best_first("repo", "place")).where(F.col("place_rank") <= k + 1)
+
+    leaders = experience.withColumn("lead", best_first("repo", "folder", by="merged")).where(F.col("lead") <= k + 1)
+    leading = scored(listed.join(leaders, ["repo", "folder"]).select("repo", "place", "reviewer"))
+    to_beat = materialized(leading.where(F.col("place_rank") == k + 1).select("repo", "place", F.col("score").alias("least")), "scores-to-beat")
+    limits = listed.join(to_beat, ["repo", "place"], "left").withColumn("least", F.coalesce("least", F.lit(0)))
+    able = limits.join(experience, ["repo", "folder"]).where(F.col("merged") * F.col("n") >= F.col("least"))
+    best = scored(able.select("repo", "place", "reviewer")).join(places, ["repo", "place"])
     others = opened.join(best, ["repo", "folders"]).where(~F.col("author").eqNullSafe(F.col("reviewer")))
     ranked = others.withColumn("rank", best_first("change_id")).where(F.col("rank") <= k)
     return ranked.select("change_id", "rank", "reviewer", "score")
