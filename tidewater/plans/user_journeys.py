@@ -88,14 +88,15 @@ def funnel(events: DataFrame) -> DataFrame:
     views = views.select("user_id", "day", "at", F.lit("view").alias("kind"), span.alias("span"))
     later = events.where("event_type IN ('add_to_cart', 'purchase')").select("user_id", "at", F.col("event_type").alias("kind")).distinct()
     later = later.select("user_id", F.lit(None).cast("date").alias("day"), "at", "kind", F.explode(F.array(span, span - 1)).alias("span"))
-    ahead = Window.partitionBy("user_id", "span").orderBy("at").rangeBetween(1, week)
-    steps = views.unionByName(later).withColumn("purchase", F.min(F.when(F.col("kind") == "purchase", F.col("at"))).over(ahead))
+    # Latest first, so that each frame only adds to the one before it.
+    after = Window.partitionBy("user_id", "span").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
     in_cart = F.col("kind") == "add_to_cart"
-    steps = steps.withColumn("carts", F.count(F.when(in_cart, 1)).over(ahead))
-    steps = steps.withColumn("bought_at", F.min(F.when(in_cart, F.col("purchase"))).over(ahead))
+    steps = views.unionByName(later).withColumn("purchase", F.min(F.when(F.col("kind") == "purchase", F.col("at"))).over(after))
+    steps = steps.withColumn("carted_at", F.min(F.when(in_cart, F.col("at"))).over(after))
+    steps = steps.withColumn("bought_at", F.min(F.when(in_cart, F.col("purchase"))).over(after))
     return steps.where("kind = 'view'").groupBy("day").agg(
         F.count("*").alias("viewers"),
-        F.count_if(F.col("carts") > 0).alias("carted"),
+        F.count_if(F.col("carted_at") <= F.col("at") + week).alias("carted"),
         F.count_if(F.col("bought_at") <= F.col("at") + week).alias("bought"),
     )
 
