@@ -132,3 +132,12 @@ def test_samples_are_bounded_also_within_a_group_of_copies(spark):
     assert text_sample(docs.limit(50), 200, 1 << 40).count() == 50
     labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic")
     assert 100 < labelled_sample(docs, labels, "toxic", 200, 1 << 40).count() < 300
+
+
+def test_languages_are_calibrated_on_every_text(spark):
+    draw = random.Random(8)
+    rows = [("".join(draw.choices("abcde fgh", k=20)), "xx") for _ in range(4_000)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id BIGINT, text STRING, lang STRING")
+    model = fit_languages(docs)
+    costs = sorted(r.language[0] for r in with_cross_entropy(docs, model).collect())
+    assert model.accepted == [pytest.approx(costs[3_995] + 0.1, abs=1e-9)]

@@ -25,7 +25,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import text_sample
 from tidewater.sources.tables import read_table
 from tidewater.workspace import materialized, ship_with_udfs
 
@@ -35,8 +34,6 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Costs in one block (sequences times languages), 8 bytes each; only a single character's sequences may exceed it.
 BLOCK_COSTS = 16_000_000
-CALIBRATION_ROWS = 2_000
-CALIBRATION_CHARS = 10_000_000
 UNKNOWN = "und"
 
 
@@ -192,8 +189,8 @@ def fit_languages(docs: DataFrame, block_costs: int = BLOCK_COSTS) -> LanguageMo
     """The models of all languages that label a text in ``docs``; None if there is none with a letter.
 
     Counts cover all rows and all sequences. The driver holds one block of about ``block_costs`` costs at a time.
-    Score and rejection are calibrated on about ``CALIBRATION_ROWS`` texts with ``CALIBRATION_CHARS`` characters
-    at most: the score so that it is right on average, the rejection so that one in a thousand texts is rejected.
+    Score and rejection are calibrated on all texts: the score so that it is right on average, the rejection so
+    that one in a thousand texts is rejected.
     """
     middle = F.shiftright("gram", 16).bitwiseAND(0xFFFF).cast("int")
     counts = materialized(count_sequences(docs).withColumn("middle", middle), "sequence-counts")
@@ -213,27 +210,28 @@ def fit_languages(docs: DataFrame, block_costs: int = BLOCK_COSTS) -> LanguageMo
             models.append(CharacterModel.fit(*(x.to_numpy(np.int64) for x in (own["gram"], own["n"], known["last"], known["count"]))))
         blocks.append(docs.sparkSession.sparkContext.broadcast(Block.fit(low, high, models).packed()))
     model = LanguageModel(list(letters), blocks)
-    sample = text_sample(docs.where("lang IS NOT NULL"), CALIBRATION_ROWS, CALIBRATION_CHARS).select("text", "lang")
-    _calibrate(model, with_cross_entropy(sample, model).where("language IS NOT NULL").select("lang", "language").toPandas())
+    costs = with_cross_entropy(docs.where("lang IS NOT NULL").select("text", "lang"), model).where("language IS NOT NULL")
+    _calibrate(model, materialized(costs.select("lang", "language"), "training-costs"))
     return model
 
 
-def _calibrate(model: LanguageModel, found: pd.DataFrame) -> None:
-    if found.empty:
+def _calibrate(model: LanguageModel, found: DataFrame) -> None:
+    """Set sharpness and limits from the cross-entropies of all texts of ``found`` (lang, language)."""
+    least = F.array_min("language")
+    right = F.element_at("language", F.array_position(F.array(*(F.lit(x) for x in model.languages)), F.col("lang")).cast("int"))
+    choices = [2.0**k for k in range(-2, 8)]
+
+    def loss(sharpness: float) -> Column:
+        weights = F.transform("language", lambda x: F.exp((least - x) * sharpness))
+        return F.avg(F.log(F.aggregate(weights, F.lit(0.0), lambda total, x: total + x)) + (right - least) * sharpness)
+
+    losses = found.agg(*(loss(x).alias(f"loss{i}") for i, x in enumerate(choices))).first()
+    if losses[0] is None:
         return
-    bits = np.stack(found["language"].tolist())
-    right = np.array([model.languages.index(lang) for lang in found["lang"]])
-
-    def loss(sharpness: float) -> float:
-        z = -sharpness * (bits - bits.min(axis=1, keepdims=True))
-        return float(np.mean(np.log(np.exp(z).sum(axis=1)) - z[np.arange(len(z)), right]))
-
-    model.sharpness = min((2.0**k for k in range(-2, 8)), key=loss)
-    best = bits.argmin(axis=1)
-    model.accepted = [
-        float(np.quantile(bits[best == i, i], 0.999)) + 0.1 if (best == i).any() else float("inf")
-        for i in range(len(model.languages))
-    ]
+    model.sharpness = min(zip(losses, choices, strict=True))[1]
+    best = found.groupBy(F.array_position("language", least).cast("int").alias("at"))
+    limits = {r["at"]: r["limit"] + 0.1 for r in best.agg(F.percentile_approx(least, 0.999, 100_000).alias("limit")).collect()}
+    model.accepted = [limits.get(i + 1, float("inf")) for i in range(len(model.languages))]
 
 
 def with_cross_entropy(docs: DataFrame, model: LanguageModel) -> DataFrame:
