@@ -68,7 +68,7 @@ def ingest_batch(
     folder; null fields are left out of the lines. ``num_files`` limits the
     number of files (1 gives a single file); by default the write is parallel.
     Refuses ``latest`` offsets, and refuses to overwrite a streaming output
-    unless ``force``. Returns the rows read back from the folder.
+    unless ``force``. Returns the rows of the folder, which are read when they are used.
     """
     refuse_batch_over_stream(spark, output_dir, force)
     records = read_topic(spark, config, archive_path=archive_path)
@@ -198,7 +198,8 @@ def ingest_all_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
     into its own folder, and report per file: error, topic, rows written and all-null rows.
 
     One failing file does not stop the others. The per-file runs are a loop over
-    configuration files, which are few; each run is a distributed job.
+    configuration files, which are few; each run is a distributed job. Null fields are left out
+    of the written lines, so an all-null row is an empty object and nothing is parsed to count it.
     """
     configs = read_table(spark, tables_dir, "source_configs").select("config_name", "body").collect()
     checked = [(r["config_name"], *check_config(r["body"])) for r in configs]
@@ -208,16 +209,13 @@ def ingest_all_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
             report.append((name, error, None, None, None))
             continue
         try:
-            rows = ingest_batch(spark, config, fresh_dir(spark, "ingest-config"), archive_path=archive_of(tables_dir))
+            out = fresh_dir(spark, "ingest-config")
+            ingest_batch(spark, config, out, archive_path=archive_of(tables_dir))
         except (StartingOffsetsError, ValueError, PySparkException) as e:
             report.append((name, str(e), None, None, None))
             continue
-        fields = rows.columns
-        all_null = F.lit(True)
-        for f in fields:
-            all_null = all_null & F.col(f).isNull()
-        counts = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(all_null, 1).otherwise(0)).alias("z")).first()
-        report.append((name, None, config.topic, int(counts["n"]), int(counts["z"] or 0)))
+        counts = spark.read.text(out).agg(F.count("*").alias("n"), F.count_if(F.col("value") == "{}").alias("z")).first()
+        report.append((name, None, config.topic, counts["n"], counts["z"]))
     return spark.createDataFrame(
         report, "config_name STRING, error STRING, topic STRING, records BIGINT, all_null BIGINT"
     )
