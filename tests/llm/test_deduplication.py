@@ -184,6 +184,14 @@ def test_every_pair_in_a_crowd_is_found(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in texts}
 
 
+def test_copies_in_a_crowd_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(OrderMinHash, "sketch", lambda self, folded: np.zeros(1, np.int64))
+    texts = {i: " ".join(f"w{i}x{k}" for k in range(50)) for i in range(0, 60, 2)}
+    texts |= {i + 1: f"{texts[i]} {'more ' * 9}" for i in (10, 20, 30)}
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in texts.items()], DOC)
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == list(range(0, 60, 2))
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(13)
     texts = [[f"w{draw.randrange(400)}" for _ in range(draw.randrange(30, 120))] for _ in range(60)]
