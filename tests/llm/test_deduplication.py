@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import near_duplicates
 from tidewater.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
-from tidewater.llm.near_duplicates import OrderMinHash, aligned_share, drop_near_duplicates, near_duplicate_classes
+from tidewater.llm.near_duplicates import OrderMinHash, aligned_share, drop_near_duplicates, joining_links, near_duplicate_classes
 from tidewater.llm.packing import best_fit, pack
 
 DOC = "doc_id BIGINT, text STRING, source STRING, kept STRING"
@@ -192,6 +192,36 @@ def test_copies_in_a_crowd_are_dropped(spark, monkeypatch):
     assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == list(range(0, 60, 2))
 
 
+def test_a_crowd_of_copies_hands_on_no_more_pairs_than_texts(spark, monkeypatch):
+    # one sketch for all texts: copies of one text lie between two unlike ones, so every two of them are apart at first
+    monkeypatch.setattr(OrderMinHash, "sketch", lambda self, folded: np.zeros(1, np.int64))
+    handed_on, confirmed = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda texts, pairs, least: handed_on.append(pairs.count()) or confirmed(texts, pairs, least))
+    text = " ".join(f"w{k}" for k in range(50))
+    rows = [(0, "first of all"), *((i, f"{text} own{i}") for i in range(1, 100)), (100, "last of all")]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: 1 if 0 < i < 100 else i for i, _ in rows}
+    assert sum(handed_on) <= 2 * len(rows)
+
+
+def test_links_join_the_classes_that_all_pairs_would_join():
+    draw = random.Random(17)
+    passage = [f"p{i}" for i in range(75)]
+    texts = [" ".join(passage + [f"w{draw.randrange(12)}" for _ in range(25)]).encode() for _ in range(80)]
+    classes = np.array([i // 2 for i in range(80)])
+    every = [(i, j) for j in range(80) for i in range(j) if aligned_share(texts[i].split(), texts[j].split())]
+    few = list(joining_links(texts, classes, lambda i, others: np.full(len(others), True)))
+
+    def joined(links):
+        of = classes.copy()
+        for i, j in links:
+            of[of == of[j]] = of[i]
+        return {frozenset(np.flatnonzero(of == c).tolist()) for c in of}
+
+    assert joined(few) == joined(every)
+    assert set(few) <= set(every) and len(few) < 40 < len(every)
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(13)
     texts = [[f"w{draw.randrange(400)}" for _ in range(draw.randrange(30, 120))] for _ in range(60)]

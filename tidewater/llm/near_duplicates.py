@@ -11,16 +11,18 @@ are near duplicates if at least 0.8 of the longer text's words line up.
 Texts under one sketch are first compared with the first and the last of them,
 which joins a family of copies with as many comparisons as it has texts. What
 is then still in different classes is compared pair by pair. Texts that quote
-one long passage share sketches in crowds without being copies. In a crowd the
-words of each two texts are counted against each other first, in bulk: texts
-that line up also have that many words in common, so no pair is lost, and few
-are left to align. Such counts grow with the square of a crowd. Classes are the
-connected components of the confirmed links.
+one long passage share sketches in crowds without being copies. A crowd is
+compared where its texts lie together, each pair under the first sketch it
+shares: texts are aligned only if they have enough words in common and no link
+has joined their classes yet. So no class is lost, and only links that join
+classes are handed on, not pairs with their texts. The comparisons themselves
+still grow with the square of a crowd. Classes are the connected components of
+the confirmed links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from zlib import crc32
 
@@ -42,7 +44,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 PICKED = 3
-#: More classes than this under one sketch have their words counted against each other before they are aligned.
+#: More texts than this under one sketch, if not all of one class, are compared where they lie together.
 CROWD = 8
 #: About so many texts of a crowd are held at a time, twice.
 CROWD_PART = 1_000
@@ -190,9 +192,10 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     )
     links = materialized(_confirmed(texts, pairs, least), "links-to-ends")
     roots = components(links)
-    apart = materialized(_apart(buckets.join(ends, "sketch").where("a <> low AND a <> high"), firsts, texts, roots, least), "candidates-apart")
-    if not apart.isEmpty():
-        roots = components(links.unionByName(_confirmed(texts, apart, least)))
+    between = buckets.join(ends, "sketch").where("a <> low AND a <> high").select("sketch", "a")
+    more = materialized(_links_between_classes(between, firsts, texts, roots, least), "links-between-classes")
+    if not more.isEmpty():
+        roots = components(links.unionByName(more))
     classes = materialized(
         firsts.join(roots, firsts["doc_id"] == roots["node"], "left").select(
             "digest", F.coalesce("root", "doc_id").alias("class_id")
@@ -203,22 +206,18 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     return marked.unionByName(docs.where("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id")))
 
 
-def _apart(buckets: DataFrame, firsts: DataFrame, texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of texts under one sketch of ``buckets`` that ``roots`` has in different classes.
-
-    Pairs whose numbers of words alone rule out a share of ``least`` are left out; where more than ``CROWD``
-    classes share a sketch, so are those with too few words in common. Classes are paired before their texts,
-    so the texts of one class never meet each other.
-    """
-    classed = buckets.select("sketch", "a").join(roots.withColumnRenamed("node", "a"), "a", "left")
+def _links_between_classes(buckets: DataFrame, firsts: DataFrame, texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all classes of ``roots`` between which two texts under one sketch of ``buckets`` line up."""
+    classed = buckets.join(roots.withColumnRenamed("node", "a"), "a", "left")
     mixed = materialized(classed.select("sketch", "a", F.coalesce("root", "a").alias("class")), "texts-by-sketch")
-    kinds = mixed.groupBy("sketch", "class").agg(F.lit(1).alias("one")).groupBy("sketch").agg(F.count("*").alias("classes"))
-    kinds = materialized(kinds.where("classes > 1"), "classes-by-sketch")
-    crowded = kinds.where(F.col("classes") > CROWD)
-    few = _pairs(mixed.join(kinds.where(F.col("classes") <= CROWD), "sketch", "left_semi"), firsts, least)
+    sizes = mixed.groupBy("sketch").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    sizes = materialized(sizes.where("low < high").select("sketch", "n"), "sketches-of-many-classes")
+    crowded = sizes.where(F.col("n") > CROWD)
+    pairs = materialized(_pairs(mixed.join(sizes.where(F.col("n") <= CROWD), "sketch", "left_semi"), firsts, least), "candidates-apart")
+    links = _confirmed(texts, pairs, least)
     if crowded.isEmpty():
-        return few.distinct()
-    return few.unionByName(_pairs_in_crowds(mixed.join(crowded, "sketch", "left_semi"), texts, least)).distinct()
+        return links
+    return links.unionByName(_links_in_crowds(mixed.join(crowded, "sketch", "left_semi"), firsts, texts, least))
 
 
 def word_bag(words: list[bytes]) -> np.ndarray:
@@ -227,69 +226,77 @@ def word_bag(words: list[bytes]) -> np.ndarray:
     return np.bincount([crc32(w) & slots - 1 for w in words], minlength=slots).astype("<u4")
 
 
-def sharing_words(bags: list[np.ndarray], marks: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of ``bags`` the later ones that may have a share of ``least`` of the longer text's words in common.
+def joining_links(
+    texts: list[bytes], classes: np.ndarray, may_meet: Callable[[int, np.ndarray], np.ndarray], least: float = SIMILARITY
+) -> Iterator[tuple[int, int]]:
+    """Places (i, j) of ``texts`` that line up: enough of them to join all ``classes`` that have such a pair.
 
-    Slots never hide a common word, so every pair that has the share is found. Bags are not compared if a
-    column of ``marks`` has the same number for both.
+    ``may_meet`` tells which of the places given to it are to be compared with one place. Common words are
+    counted by slots first. Slots never hide a common word, so every pair with a share of ``least`` is aligned
+    unless other links have joined its classes before; the likeliest pairs come first.
     """
+    bags = [word_bag(t.split()) for t in texts]
     slots = min(map(len, bags))
     table = np.stack([b.reshape(-1, slots).sum(axis=0) for b in bags])
     words = table.sum(axis=1).astype(np.int64)
     table = table.astype(np.uint8 if table.max() < 256 else np.uint32)
-    for i in range(len(table) - 1):
+    classes = np.unique(classes, return_inverse=True)[1]
+    for i in range(len(texts) - 1):
         fitting = np.minimum(words[i], words[i + 1 :]) >= least * np.maximum(words[i], words[i + 1 :])
-        others = i + 1 + np.flatnonzero(fitting & (marks[i + 1 :] != marks[i]).all(axis=1))
-        common = np.minimum(table[i], table[others]).sum(axis=1, dtype=np.int64)
-        yield i, others[common / np.maximum(words[i], words[others]) >= least]
+        others = i + 1 + np.flatnonzero(fitting & (classes[i + 1 :] != classes[i]))
+        others = others[may_meet(i, others)]
+        shares = np.minimum(table[i], table[others]).sum(axis=1, dtype=np.int64) / np.maximum(words[i], words[others])
+        for k in np.argsort(-shares, kind="stable")[: np.count_nonzero(shares >= least)]:
+            j = others[k]
+            if classes[i] != classes[j] and aligned_share(texts[i].split(), texts[j].split(), least):
+                classes[classes == classes[j]] = classes[i]
+                yield i, j
 
 
-def _pairs_in_crowds(mixed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of texts of ``mixed`` (sketch, a, class) with one sketch, different classes and enough common words.
+def _links_in_crowds(mixed: DataFrame, firsts: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all classes of ``mixed`` (sketch, a, class) between which two texts under one sketch line up.
 
     Texts are put into bands by length, so that fitting ones are in the same or in neighbouring bands. Two
     neighbouring bands are compared together, in parts of bounded size that are paired with each other.
     """
 
-    @F.pandas_udf("words INT, bag BINARY")
-    def counted(column: pd.Series) -> pd.DataFrame:
-        words = [fold(t).split() for t in column]
-        return pd.DataFrame({"words": [len(w) for w in words], "bag": [word_bag(w).tobytes() for w in words]})
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        sketch, upper = rows["sketch"].iloc[0], rows["upper"].iloc[0]
+        sketches, bands, parts = np.stack(rows["sketches"]), rows["band"].to_numpy(), rows["part"].to_numpy()
+        one_part = rows["low"].iloc[0] == rows["high"].iloc[0]
+
+        def may_meet(i: int, others: np.ndarray) -> np.ndarray:
+            """Whether the pair belongs here: it meets in other parts, bands and sketches too."""
+            first_shared = sketches[i][(sketches[others] == sketches[i]).argmax(axis=1)]
+            here = (first_shared == sketch) & (np.maximum(bands[others], bands[i]) == upper)
+            return here if one_part else here & (parts[others] != parts[i])
 
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        bags = [np.frombuffer(b, "<u4") for b in rows["bag"]]
-        # Texts of one part meet where the part is paired with itself.
-        apart = rows["part"] if rows["low"].iloc[0] < rows["high"].iloc[0] else np.arange(len(rows))
-        marks = np.stack([pd.factorize(rows["class"])[0], np.asarray(apart)], axis=1)
+        links = list(joining_links([fold(t) for t in rows["text"]], rows["class"].to_numpy(), may_meet, least))
         ids = rows["a"].to_numpy()
-        pairs = [(np.full(len(others), ids[i]), ids[others]) for i, others in sharing_words(bags, marks, least)]
-        a, b = (np.concatenate(side) for side in zip(*pairs, strict=True)) if pairs else (ids[:0], ids[:0])
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        return pd.DataFrame({"a": ids[[i for i, _ in links]], "b": ids[[j for _, j in links]]})
 
     involved = roughly_in(texts, mixed.select(F.col("a").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
-    bags = involved.select(F.col("doc_id").alias("a"), counted("text").alias("w")).select("a", "w.*")
     band = F.floor(F.log(F.greatest("words", F.lit(1))) / (1e-9 - float(np.log(least))))
-    placed = materialized(mixed.join(bags, "a").select("sketch", "a", "class", "bag", band.alias("band")), "crowds")
-    placed = placed.withColumn("upper", F.explode(F.array("band", F.col("band") + 1)))
-    sizes = placed.groupBy("sketch", "upper").agg(F.count("*").alias("n"), F.max("band").alias("band"))
-    sizes = sizes.where("n > 1 AND band = upper").select("sketch", "upper", F.ceil(F.col("n") / CROWD_PART).alias("parts"))
+    sketched = firsts.select(F.col("doc_id").alias("a"), "sketches", band.alias("band"))
+    placed = mixed.join(sketched, "a").withColumn("upper", F.explode(F.array("band", F.col("band") + 1)))
+    placed = materialized(placed, "crowds")
+    ends = F.max("band").alias("band"), F.min("class").alias("low"), F.max("class").alias("high")
+    sizes = placed.groupBy("sketch", "upper").agg(F.count("*").alias("n"), *ends)
+    sizes = sizes.where("band = upper AND low < high").select("sketch", "upper", F.ceil(F.col("n") / CROWD_PART).alias("parts"))
     dealt = placed.join(sizes, ["sketch", "upper"]).withColumn("part", F.pmod(F.xxhash64("a"), "parts"))
+    dealt = dealt.join(involved.select(F.col("doc_id").alias("a"), "text"), "a")
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     kind = mixed.schema["a"].dataType.simpleString()
-    return dealt.groupBy("sketch", "upper", "low", "high").applyInPandas(compared, f"a {kind}, b {kind}")
+    return dealt.groupBy("sketch", "upper", "low", "high").applyInPandas(linked, f"a {kind}, b {kind}")
 
 
 def _pairs(mixed: DataFrame, firsts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) of texts of ``mixed`` (sketch, a, class) with one sketch, different classes and fitting lengths."""
-    texts = mixed.join(firsts.select(F.col("doc_id").alias("a"), "words"), "a")
-    kinds = mixed.select("sketch", "class").distinct()
-    other = kinds.withColumnRenamed("class", "class_b")
-    first = texts.withColumnRenamed("words", "words_a")
-    second = texts.select("sketch", F.col("class").alias("class_b"), F.col("a").alias("b"), F.col("words").alias("words_b"))
-    met = kinds.join(other, "sketch").where("class < class_b").join(first, ["sketch", "class"]).join(second, ["sketch", "class_b"])
-    fitting = F.least("words_a", "words_b") >= F.lit(least) * F.greatest("words_a", "words_b")
-    return met.where(fitting).select("a", "b")
+    first = mixed.join(firsts.select(F.col("doc_id").alias("a"), "words"), "a")
+    second = first.select("sketch", *(F.col(c).alias(f"{c}_b") for c in ("a", "class", "words")))
+    fitting = F.least("words", "words_b") >= F.lit(least) * F.greatest("words", "words_b")
+    return first.join(second, "sketch").where(fitting & F.expr("class < class_b")).select("a", F.col("a_b").alias("b")).distinct()
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
